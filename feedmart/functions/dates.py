@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English month abbreviations, January first.
@@ -32,61 +32,84 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def _num(text: Column, pattern: str, group: int) -> Column:
-    piece = F.regexp_extract(text, pattern, group)
-    return F.when(piece != "", piece.cast("int"))
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
 
 
-def _local_time(year, month, day, hour, minute, second) -> Column:
+def _zone_minutes(zone: Column) -> Column:
+    """Offset east of UTC in minutes of '+hhmm' / '-hhmm' or of a zone name."""
+    sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
+    numeric = sign * (_int(F.substring(zone, 2, 2)) * 60 + _int(F.substring(zone, 4, 2)))
+    zone_hours = F.create_map(*[x for k, v in ZONE_HOURS.items() for x in (F.lit(k), F.lit(v))])
+    return F.when(zone.rlike(r"^[+-]\d{4}$"), numeric).otherwise(F.try_element_at(zone_hours, zone) * 60)
+
+
+def _utc(year, month, day, hour, minute, second, offset_minutes) -> Column:
     valid = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    local = F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    return F.timestamp_add("MINUTE", -offset_minutes, local)
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Filters are pushed below projections by inlining their expressions, which
+    would repeat every regular expression once per reference; a lambda variable
+    is computed once whatever the number of references.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _rfc822(low: Column) -> Column:
+    tokens = F.when(low.rlike(RFC822_PATTERN),
+                    F.split(F.regexp_replace(low, r"^[a-z]{3},\s*", ""), r"\s+"))
 
+    def fields(tok):
+        def at_clock(clock):
+            year_text = F.get(tok, 2)
+            year = F.when(F.length(year_text) == 2, _int(year_text) + 2000).otherwise(_int(year_text))
+            month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.get(tok, 1)).cast("int")
+            return _utc(year, F.when(month > 0, month), _int(F.get(tok, 0)),
+                        _int(F.get(clock, 0)), _int(F.get(clock, 1)),
+                        F.coalesce(_int(F.get(clock, 2)), F.lit(0)), _zone_minutes(F.get(tok, 4)))
+        return _let(F.split(F.get(tok, 3), ":"), at_clock)
 
-def _shift(ts: Column, offset_minutes: Column) -> Column:
-    return F.timestamp_add("MINUTE", -offset_minutes, ts)
+    return _let(tokens, fields)
+
+
+def _iso8601(s: Column) -> Column:
+    zone = F.substring(s, 20, 6)
+    sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
+    offset = F.when(zone == "Z", 0).otherwise(
+        sign * (_int(F.substring(zone, 2, 2)) * 60 + _int(F.substring(zone, 5, 2))))
+    parts = [_int(F.substring(s, p, n)) for p, n in [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]]
+    return F.when(s.rlike(ISO8601_PATTERN), _utc(*parts, offset))
 
 
 def parse_published(text: Column) -> Column:
-    """Parse a feed date (RFC 822 or ISO 8601) to a UTC ``timestamp_ntz``; NULL if unreadable.
+    """A feed date text (RFC 822 or ISO 8601) as a UTC ``timestamp_ntz``, NULL when
+    unreadable.
 
     Leading and trailing white space is ignored; month and zone names are
     case-insensitive; a two-digit year means 20yy; the weekday is not checked.
+    One regular expression validates each form; the fields are then taken apart
+    with splits and fixed positions.
     """
-    s = strip_space(text)
-    low = F.lower(s)
-
-    # RFC 822
-    r_year = _num(low, RFC822_PATTERN, 3)
-    r_year = F.when(F.length(F.regexp_extract(low, RFC822_PATTERN, 3)) == 2, r_year + 2000).otherwise(r_year)
-    r_month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]),
-                               F.regexp_extract(low, RFC822_PATTERN, 2)).cast("int")
-    r_sec = F.coalesce(_num(low, RFC822_PATTERN, 6), F.lit(0))
-    zone = F.regexp_extract(low, RFC822_PATTERN, 7)
-    numeric_zone = zone.rlike(r"^[+-]\d{4}$")
-    sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
-    numeric_minutes = sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 4, 2).cast("int"))
-    zone_hours = F.create_map(*[x for k, v in ZONE_HOURS.items() for x in (F.lit(k), F.lit(v))])
-    named_hours = F.try_element_at(zone_hours, zone)
-    r_offset = F.when(numeric_zone, numeric_minutes).otherwise(named_hours * 60)
-    rfc_local = _local_time(r_year, F.when(r_month > 0, r_month), _num(low, RFC822_PATTERN, 1),
-                            _num(low, RFC822_PATTERN, 4), _num(low, RFC822_PATTERN, 5), r_sec)
-    rfc = F.when(low.rlike(RFC822_PATTERN), _shift(rfc_local, r_offset))
-
-    # ISO 8601
-    iso_zone = F.regexp_extract(s, ISO8601_PATTERN, 7)
-    iso_sign = F.when(F.substring(iso_zone, 1, 1) == "-", -1).otherwise(1)
-    iso_offset = F.when(iso_zone == "Z", 0).otherwise(
-        iso_sign * (F.substring(iso_zone, 2, 2).cast("int") * 60 + F.substring(iso_zone, 5, 2).cast("int")))
-    iso_local = _local_time(*[_num(s, ISO8601_PATTERN, i) for i in range(1, 7)])
-    iso = F.when(s.rlike(ISO8601_PATTERN), _shift(iso_local, iso_offset))
-
-    return F.coalesce(rfc, iso)
-
-
-def date_reason(text: Column) -> Column:
-    """Why a date text cannot be stored: 'no_date', 'bad_date', or NULL when it parses."""
-    return (F.when(text.isNull() | (strip_space(text) == ""), F.lit("no_date"))
-            .when(parse_published(text).isNull(), F.lit("bad_date")))
+    return _let(strip_space(text), lambda s: F.coalesce(_rfc822(F.lower(s)), _iso8601(s)))
+
+
+def with_item_date(df: DataFrame, text: str = "published", out: str = "item_date") -> DataFrame:
+    """Add ``out``, the parsed date of column ``text``."""
+    return df.withColumn(out, parse_published(F.col(text)))
+
+
+def with_date_reason(df: DataFrame, text: str = "published", out: str = "reason") -> DataFrame:
+    """Add ``out``: 'no_date' (NULL, empty or blank text), 'bad_date' (unreadable),
+    or NULL when the text parses."""
+    dated = with_item_date(df, text, "_pd_date")
+    reason = (F.when(F.col(text).isNull() | (strip_space(F.col(text)) == ""), F.lit("no_date"))
+              .when(F.col("_pd_date").isNull(), F.lit("bad_date")))
+    return dated.withColumn(out, reason).drop("_pd_date")
 
 
 def ntz(value) -> Column:

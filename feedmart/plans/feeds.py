@@ -1 +1,76 @@
-"""Placeholder."""
+"""Feed jobs: the configured source list, landed documents and parsed entries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmart.functions import dates
+from feedmart.sources import config as cfg
+from feedmart.sources import feeds as fd
+from feedmart.session import new_run_dir
+from feedmart.sources.tables import Tables, read_table, table_path, write_new
+
+#: Time at which the configured list is taken for registration.
+DEFAULT_LIST_TIME = "2024-02-01 00:00:00"
+
+
+def parse_source_list(spark: SparkSession, folder: str) -> DataFrame:
+    return cfg.parse_source_list(Tables(spark, folder).source_config)
+
+
+def source_list_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return cfg.source_list_changes(Tables(spark, folder).source_config)
+
+
+def register_configured_sources(spark: SparkSession, folder: str, at=DEFAULT_LIST_TIME,
+                                out: str | None = None) -> DataFrame:
+    """Register every URL of the list in force at ``at`` that the sources table
+    lacks, write the grown table and return it.  Running it on its own output adds
+    nothing."""
+    from feedmart.operators.common import sequence_ids
+    t = Tables(spark, folder)
+    sources = t.sources
+    urls = cfg.list_in_force(t.source_config, at)
+    known = sources.select("source_url").where(F.col("source_url").isNotNull()).distinct()
+    unseen = urls.join(known, "source_url", "left_anti")
+    top = sources.agg(F.coalesce(F.max("source_id"), F.lit(0)).alias("m")).first()["m"]
+    added = sequence_ids(unseen, ["pos"], top + 1, "source_id")
+    grown = sources.unionByName(added.select("source_id", "source_url", "source_name"))
+    out = out or new_run_dir(spark, "register_configured_sources")
+    write_new(grown, table_path(out, "sources"))
+    return read_table(spark, out, "sources")
+
+
+def parse_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return fd.parse_feeds(Tables(spark, folder).feed_bodies)
+
+
+def broken_feeds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine the fetches that yield no feed: written apart, then returned."""
+    out = out or new_run_dir(spark, "broken_feeds")
+    write_new(fd.broken_feeds(Tables(spark, folder).feed_bodies), table_path(out, "broken_feeds"))
+    return spark.read.parquet(table_path(out, "broken_feeds"))
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return fd.feed_health(t.feed_bodies, t.sources)
+
+
+def project_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed documents straight to article-shaped rows with a UTC date."""
+    entries = fd.parse_feeds(Tables(spark, folder).feed_bodies)
+    return (dates.with_item_date(entries, "published", "item_date")
+            .select("poll_id", "source_url", "pos", "item_date",
+                    F.col("title").alias("item_title"), F.col("link").alias("item_url"),
+                    F.col("description").alias("item_description"))
+            .where(F.col("item_date").isNotNull()))
+
+
+def fetch_feeds(spark: SparkSession, folder: str, fetcher=None, parallelism: int = 64) -> DataFrame:
+    """Download every URL of every configured source-list version, one request per
+    (version, URL), on the executors.  ``poll_id`` is the version's config_id."""
+    requests = (cfg.parse_source_list(Tables(spark, folder).source_config)
+                .select(F.col("config_id").alias("poll_id"), "source_url").distinct())
+    return fd.fetch_feeds(requests, fetcher or fd.http_fetcher(), parallelism)

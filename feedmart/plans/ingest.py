@@ -1 +1,126 @@
-"""Placeholder."""
+"""Ingest jobs: the steps of loading feed entries into the store."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmart.operators import dedup, entries as en
+from feedmart.session import new_run_dir
+from feedmart.sources.tables import Tables, read_table, table_path, write_new
+
+
+def parse_published(spark: SparkSession, folder: str) -> DataFrame:
+    return en.parse_published_texts(Tables(spark, folder).feed_entries)
+
+
+def rejected_entries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine entries with an unusable date: written apart, then returned."""
+    out = out or new_run_dir(spark, "rejected_entries")
+    write_new(en.rejected_entries(Tables(spark, folder).feed_entries), table_path(out, "rejected_entries"))
+    return spark.read.parquet(table_path(out, "rejected_entries"))
+
+
+def resolve_source_ids(spark, folder) -> DataFrame:
+    t = Tables(spark, folder)
+    return en.resolve_source_ids(t.feed_bodies, t.sources)
+
+
+def resolve_category_ids(spark, folder) -> DataFrame:
+    t = Tables(spark, folder)
+    return en.resolve_category_ids(t.feed_entries, t.categories)
+
+
+def take_new_items(spark, folder) -> DataFrame:
+    t = Tables(spark, folder)
+    return en.take_new_items(t.feed_entries, t.news, t.sources)
+
+
+def take_new_items_filter(spark, folder) -> DataFrame:
+    t = Tables(spark, folder)
+    return en.take_new_items_filter(t.feed_entries, t.news, t.sources)
+
+
+def lost_entries(spark, folder) -> DataFrame:
+    t = Tables(spark, folder)
+    return en.lost_entries(t.feed_entries, t.news, t.sources)
+
+
+def fill_category(spark, folder) -> DataFrame:
+    return en.fill_category(Tables(spark, folder).feed_entries)
+
+
+def assign_ids(spark, folder) -> DataFrame:
+    t = Tables(spark, folder)
+    return en.assign_ids(t.feed_entries, t.news)
+
+
+def register_sources(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Register every fetched URL the sources table lacks; write and return the table."""
+    t = Tables(spark, folder)
+    out = out or new_run_dir(spark, "register_sources")
+    write_new(en.register_sources(t.sources, t.feed_bodies), table_path(out, "sources"))
+    return read_table(spark, out, "sources")
+
+
+def register_categories(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Register category names first seen in newly kept entries; write and return."""
+    t = Tables(spark, folder)
+    out = out or new_run_dir(spark, "register_categories")
+    grown = en.register_categories(t.categories, t.feed_entries, t.news, t.sources)
+    write_new(grown, table_path(out, "categories"))
+    return read_table(spark, out, "categories")
+
+
+def incremental_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated entries that repeat neither a stored article nor an earlier entry."""
+    t = Tables(spark, folder)
+    dated = (en.with_dates(en.distinct_entries(t.feed_entries)).where(F.col("item_date").isNotNull())
+             .select(*en.ENTRY_KEY, "link", "item_date"))
+    return dedup.drop_repeats(dated, en.ENTRY_KEY, t.news).select(*en.ENTRY_KEY, "link", "item_date")
+
+
+def apply_batch(store, entries: DataFrame, fetched_urls: DataFrame, batch_id: int,
+                broken: DataFrame | None = None) -> bool:
+    """Load one batch of runs into ``store`` (a :class:`~feedmart.sources.tables.Store`).
+    Returns False, changing nothing, when the batch had been loaded before."""
+    from feedmart.operators.loading import load_runs
+    if store.has_batch(batch_id):
+        return False
+    result = load_runs(entries, store.news(), store.sources(), store.categories(), fetched_urls)
+    tables = {"sources": result["sources"], "categories": result["categories"],
+              "rejected_entries": result["rejected"], "news": result["news"]}
+    if broken is not None:
+        tables["broken_feeds"] = broken
+    return store.land(batch_id, tables)
+
+
+def ingest_bodies(store, bodies: DataFrame, batch_id: int) -> bool:
+    """Parse landed fetches and load them as one batch."""
+    from feedmart.sources import feeds as fd
+    fetches = fd.distinct_fetches(bodies)
+    entries = fd.parse_feeds(fetches).drop("categories")
+    return apply_batch(store, entries, fetches.select("poll_id", "source_url"), batch_id,
+                       fd.broken_feeds(fetches))
+
+
+def ingest_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the folder's landed fetches into a store started from its tables;
+    returns the appended article rows.  The batch id is the newest poll id, so
+    loading the same landing again adds nothing."""
+    from feedmart.sources.tables import Store
+    store = Store(spark, folder, out or new_run_dir(spark, "ingest_batch"))
+    bodies = Tables(spark, folder).feed_bodies
+    batch_id = bodies.agg(F.max("poll_id")).first()[0] or 0
+    ingest_bodies(store, bodies, batch_id)
+    return store.appended_news()
+
+
+def load_entries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the folder's already-parsed entries run by run; returns the appended rows."""
+    from feedmart.sources.tables import Store
+    store = Store(spark, folder, out or new_run_dir(spark, "load_entries"))
+    entries = Tables(spark, folder).feed_entries
+    batch_id = entries.agg(F.max("poll_id")).first()[0] or 0
+    apply_batch(store, entries, entries.select("poll_id", "source_url"), batch_id)
+    return store.appended_news()

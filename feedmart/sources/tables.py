@@ -106,3 +106,57 @@ def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     if version < 1:
         raise FileNotFoundError(path)
     return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
+
+
+class Store:
+    """A store made of a read-only base folder plus the batches a loader landed
+    in its own folder ``out``.
+
+    Facts are appended per batch (``news.parquet/batch_id=<n>``); the automatic
+    dimensions are small and are landed whole per batch, the newest landing
+    being current.  Quarantined rows land per batch as well.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, out: str):
+        self.spark = spark
+        self.base = Tables(spark, base)
+        self.out = out.rstrip("/")
+
+    def _landed(self, name: str) -> str:
+        return table_path(self.out, name)
+
+    def has_batch(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self._landed('news')}/batch_id={int(batch_id)}")
+
+    def appended_news(self) -> DataFrame:
+        return read_batches(self.spark, self._landed("news"), schemas.NEWS)
+
+    def news(self) -> DataFrame:
+        return self.base.news.unionByName(self.appended_news())
+
+    def _current(self, name: str) -> DataFrame:
+        path = self._landed(name)
+        if not path_exists(self.spark, path):
+            return getattr(self.base, name)
+        landed = self.spark.read.parquet(path)
+        newest = landed.agg(F.max("batch_id")).first()[0]
+        return conform(landed.where(F.col("batch_id") == newest), schemas.ALL_TABLES[name])
+
+    def sources(self) -> DataFrame:
+        return self._current("sources")
+
+    def categories(self) -> DataFrame:
+        return self._current("categories")
+
+    def land(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
+        """Land one batch's tables; the news partition is written last, so a batch
+        whose news landed is complete.  False when the batch had landed before."""
+        if self.has_batch(batch_id):
+            return False
+        for name, df in tables.items():
+            if name != "news":
+                target = f"{self._landed(name)}/batch_id={int(batch_id)}"
+                if not path_exists(self.spark, target):
+                    df.write.mode("errorifexists").parquet(target)
+        append_batch(self.spark, tables["news"], self._landed("news"), batch_id)
+        return True
