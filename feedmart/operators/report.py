@@ -34,10 +34,7 @@ def daily_source_counts(news: DataFrame, categories: DataFrame, groups: DataFram
 
 def _cube(news, categories, groups, as_of) -> DataFrame:
     """Counts per (label, day, source): all articles and the recent ones."""
-    return (labelled(news, categories, groups)
-            .groupBy(LABEL, "day", "source_id")
-            .agg(F.count("*").alias("n"),
-                 F.count_if(is_recent(F.col("item_date"), as_of)).alias("n24")))
+    return summary_cube(labelled(news, categories, groups), as_of)
 
 
 def daily_counts(news: DataFrame, categories: DataFrame, groups: DataFrame) -> DataFrame:
@@ -163,7 +160,18 @@ def category_summary(news: DataFrame, categories: DataFrame, groups: DataFrame,
     NULL ``max_date`` and weekday counts.  ``keys`` overrides the key list.
     """
     keys = collect_source_keys(sources) if keys is None else keys
-    cube = _cube(news, categories, groups, as_of)
+    return summary_from_cube(_cube(news, categories, groups, as_of), keys)
+
+
+def summary_cube(labelled_news: DataFrame, as_of) -> DataFrame:
+    """The (label, day, source) cube of labelled articles: ``n`` and recent ``n24``."""
+    return (labelled_news.groupBy(LABEL, "day", "source_id")
+            .agg(F.count("*").alias("n"),
+                 F.count_if(is_recent(F.col("item_date"), as_of)).alias("n24")))
+
+
+def summary_from_cube(cube: DataFrame, keys: list[tuple[int, str]]) -> DataFrame:
+    """The report from its (label, day, source) cube."""
     per_day = cube.groupBy(LABEL, "day").agg(F.sum("n").alias("n"), F.sum("n24").alias("n24"))
     measures = per_day.groupBy(LABEL).agg(
         F.sum("n").cast("long").alias("total_count"),

@@ -89,7 +89,8 @@ def apply_batch(store, entries: DataFrame, fetched_urls: DataFrame, batch_id: in
         return False
     result = load_runs(entries, store.news(), store.sources(), store.categories(), fetched_urls)
     tables = {"sources": result["sources"], "categories": result["categories"],
-              "rejected_entries": result["rejected"], "news": result["news"]}
+              "rejected_entries": result["rejected"], "fetches": fetched_urls.distinct(),
+              "news": result["news"]}
     if broken is not None:
         tables["broken_feeds"] = broken
     return store.land(batch_id, tables)

@@ -1 +1,61 @@
-"""Placeholder."""
+"""Streaming jobs over a store folder.  Each starts a fresh output folder, runs
+its stream over everything that has landed (``availableNow``) and returns the
+maintained result.  Run again on the same output folder, a stream resumes from
+its checkpoint."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmart.plans.reports import report_time
+from feedmart.session import new_run_dir
+from feedmart.streaming import jobs
+
+
+def stream_daily_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return jobs.stream_daily_counts(spark, folder, folder, out or new_run_dir(spark, "stream_daily_counts"))
+
+
+def stream_source_marks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return jobs.stream_source_marks(spark, folder, out or new_run_dir(spark, "stream_source_marks"))
+
+
+def stream_feed_health(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return jobs.stream_feed_health(spark, folder, folder, out or new_run_dir(spark, "stream_feed_health"))
+
+
+def stream_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return jobs.stream_dedup(spark, folder, out or new_run_dir(spark, "stream_dedup"))
+
+
+def stream_category_summary(spark: SparkSession, folder: str, as_of=None, out: str | None = None) -> DataFrame:
+    return jobs.stream_category_summary(spark, folder, folder, report_time(spark, as_of),
+                                        out or new_run_dir(spark, "stream_category_summary"))
+
+
+def ingest_stream(spark: SparkSession, folder: str, landing: str | None = None,
+                  out: str | None = None) -> DataFrame:
+    """Keep loading landed fetches (``feed_bodies`` of ``landing``, default the
+    folder itself) into a store started from the folder's tables.
+
+    Every micro-batch first drops fetches already applied (a fetch landed twice
+    counts once), then loads the rest as one batch keyed by the micro-batch id:
+    polls in order, marks advancing between them.  A replayed micro-batch finds
+    its batch landed and adds nothing.  Returns every appended article row.
+    """
+    from feedmart.plans.ingest import ingest_bodies
+    from feedmart.sources.tables import Store
+    out = out or new_run_dir(spark, "ingest_stream")
+    store = Store(spark, folder, out)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if store.has_batch(batch_id):
+            return
+        fresh = batch.dropDuplicates(["poll_id", "source_url"]).join(
+            store.applied_fetches(), ["poll_id", "source_url"], "left_anti").checkpoint()
+        ingest_bodies(store, fresh, batch_id)
+
+    jobs.run_available(jobs.table_stream(spark, landing or folder, "feed_bodies"),
+                       f"{out}/_checkpoints/ingest", apply)
+    return store.appended_news()

@@ -86,11 +86,16 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return conform(spark.read.parquet(path), schema)
 
 
-def next_version(spark: SparkSession, path: str) -> int:
+def latest_version(spark: SparkSession, path: str) -> int | None:
     if not path_exists(spark, path):
-        return 1
-    versions = spark.read.parquet(path).select(F.max("version")).first()[0]
-    return int(versions or 0) + 1
+        return None
+    newest = spark.read.parquet(path).select(F.max("version")).first()[0]
+    return None if newest is None else int(newest)
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    newest = latest_version(spark, path)
+    return 1 if newest is None else newest + 1
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str) -> int:
@@ -102,8 +107,8 @@ def write_version(spark: SparkSession, df: DataFrame, path: str) -> int:
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a replaced table, with its own column order."""
-    version = next_version(spark, path) - 1
-    if version < 1:
+    version = latest_version(spark, path)
+    if version is None:
         raise FileNotFoundError(path)
     return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
 
@@ -128,6 +133,13 @@ class Store:
     def has_batch(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self._landed('news')}/batch_id={int(batch_id)}")
 
+    def applied_fetches(self) -> DataFrame:
+        """(poll_id, source_url) of every fetch already applied."""
+        path = self._landed("fetches")
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], "poll_id long, source_url string")
+        return self.spark.read.parquet(path).select("poll_id", "source_url")
+
     def appended_news(self) -> DataFrame:
         return read_batches(self.spark, self._landed("news"), schemas.NEWS)
 
