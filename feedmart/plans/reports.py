@@ -135,3 +135,25 @@ def source_marks(spark, folder) -> DataFrame:
 
 def source_columns(spark, folder) -> DataFrame:
     return report.source_columns(Tables(spark, folder).sources)
+
+
+def approx_distinct_urls(spark, folder) -> DataFrame:
+    from feedmart.operators import estimates
+    return estimates.approx_distinct_urls(Tables(spark, folder).news)
+
+
+def approx_daily_quantiles(spark, folder) -> DataFrame:
+    from feedmart.operators import estimates
+    t = Tables(spark, folder)
+    return estimates.approx_daily_quantiles(t.news, t.categories, t.category_groups)
+
+
+def approx_top_feed_categories(spark, folder) -> DataFrame:
+    from feedmart.operators import estimates
+    return estimates.top_feed_categories(Tables(spark, folder).feed_entries)
+
+
+def predict_category(spark, folder) -> DataFrame:
+    from feedmart.operators import estimates
+    t = Tables(spark, folder)
+    return estimates.predict_category(t.news, t.categories)
