@@ -128,11 +128,18 @@ def collect_source_keys(sources: DataFrame) -> list[tuple[int, str]]:
 
 
 def _per_source_counts(cube: DataFrame, keys: list[tuple[int, str]]) -> DataFrame:
-    """Per label: maps key -> count and key -> recent count over registered sources."""
-    spark = cube.sparkSession
-    key_df = spark.createDataFrame(keys, "source_id long, key string")
+    """Per label: maps key -> count and key -> recent count over registered sources.
+
+    Ids become keys through a literal map rather than a join, so this branch and
+    the per-day branch share one cube and Spark reuses its shuffle (one scan of
+    the facts); ids absent from the sources table drop out."""
+    if keys:
+        id_to_key = F.create_map(*[x for i, k in keys for x in (F.lit(i).cast("long"), F.lit(k))])
+        key = F.try_element_at(id_to_key, F.col("source_id"))
+    else:
+        key = F.lit(None).cast("string")
     per_pair = (cube.groupBy(LABEL, "source_id").agg(F.sum("n").alias("n"), F.sum("n24").alias("n24"))
-                .join(F.broadcast(key_df), "source_id"))
+                .withColumn("key", key).where(F.col("key").isNotNull()))
     return per_pair.groupBy(LABEL).agg(
         F.map_from_entries(F.collect_list(F.struct("key", "n"))).alias("_src"),
         F.map_from_entries(F.collect_list(F.struct("key", "n24"))).alias("_src24"))
