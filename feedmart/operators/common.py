@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; a bigger side is left to the
-    planner, which shuffles it (or broadcasts it at run time if it turns out small)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialise a derived join side (an aggregate such as per-source marks or
+    the ids of removed copies), count it, and hint a broadcast only when it is
+    within ``max_rows``; a bigger side is left to a shuffle join.
+
+    The side is checkpointed first, so it is computed once and the count costs
+    nothing extra.  Stored dimension tables need no such step: the planner
+    broadcasts them by their file-size statistics and shuffles beyond its
+    threshold."""
+    from feedmart.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    materialised = df.checkpoint(eager=True)
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
 
 
 def running_offsets(df: DataFrame, order: list[str], weight: str | Column | None = None,

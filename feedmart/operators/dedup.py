@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.dates import ntz
-from feedmart.operators.common import broadcast_if_small
+from feedmart.operators.common import small_side
 
 KEY = ["item_url", "item_date"]
 
@@ -43,7 +43,7 @@ def duplicate_copies(news: DataFrame) -> DataFrame:
 def deduplicate_news(news: DataFrame) -> DataFrame:
     """``news`` without its copies, all columns unchanged.  Idempotent."""
     removed = duplicate_copies(news).select("item_id")
-    return news.join(broadcast_if_small(removed), "item_id", "left_anti")
+    return news.join(small_side(removed), "item_id", "left_anti")
 
 
 def duplicate_rank(news: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def drop_repeats(candidates: DataFrame, order: list[str], stored: DataFrame) ->
     if bounds[0] is None:
         return candidates
     hits = (stored.select(*KEY).where(F.col("item_date").between(ntz(bounds[0]), ntz(bounds[1])))
-            .join(broadcast_if_small(keys), KEY, "left_semi")
+            .join(small_side(keys), KEY, "left_semi")
             .select(F.col("item_url").alias("link"), "item_date").distinct())
     fresh = linked.join(hits, ["link", "item_date"], "left_anti")
     first = (fresh.groupBy("link", "item_date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import with_date_reason, with_item_date
 from feedmart.functions.text import has_text, source_name
-from feedmart.operators.common import broadcast_if_small, running_offsets, sequence_ids
+from feedmart.operators.common import running_offsets, sequence_ids, small_side
 from feedmart.operators.report import source_marks
 
 RUN = ["poll_id", "source_url"]
@@ -46,22 +46,21 @@ def parse_published_texts(entries: DataFrame) -> DataFrame:
 def resolve_source_ids(urls: DataFrame, sources: DataFrame) -> DataFrame:
     """Each distinct URL with the highest source id registered under exactly that URL."""
     ids = sources.groupBy("source_url").agg(F.max("source_id").alias("source_id"))
-    return urls.select("source_url").distinct().join(broadcast_if_small(ids), "source_url", "left")
+    return urls.select("source_url").distinct().join(ids, "source_url", "left")
 
 
 def resolve_category_ids(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """Each distinct non-empty category text with the highest id of that exact name."""
     ids = categories.groupBy("categ_name").agg(F.max("categ_id").alias("categ_id"))
     names = entries.select("category").where(has_text(F.col("category"))).distinct()
-    return (names.join(broadcast_if_small(ids), names["category"] == ids["categ_name"], "left")
+    return (names.join(ids, names["category"] == ids["categ_name"], "left")
             .select("category", "categ_id"))
 
 
 def run_marks(runs: DataFrame, news: DataFrame, sources: DataFrame) -> DataFrame:
     """Each run's source id and mark (newest stored date of that source, NULL if none)."""
     ids = resolve_source_ids(runs, sources)
-    marks = source_marks(news)
-    return ids.join(broadcast_if_small(marks), "source_id", "left")
+    return ids.join(source_marks(news), "source_id", "left")
 
 
 def cut_runs(entries: DataFrame, news: DataFrame, sources: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def cut_runs(entries: DataFrame, news: DataFrame, sources: DataFrame) -> DataFra
     marks = run_marks(dated.select("source_url").distinct(), news, sources)
     run = Window.partitionBy(*RUN)
     old_pos = F.min(F.when(F.col("item_date") < F.col("mark"), F.col("pos"))).over(run)
-    return (dated.join(broadcast_if_small(marks), "source_url", "left")
+    return (dated.join(small_side(marks), "source_url", "left")
             .withColumn("first_old_pos", old_pos))
 
 

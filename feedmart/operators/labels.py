@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.common import broadcast_if_small
 
 
 def category_labels(categories: DataFrame, groups: DataFrame) -> DataFrame:
@@ -21,9 +20,9 @@ def category_labels(categories: DataFrame, groups: DataFrame) -> DataFrame:
 
 def attach_labels(news: DataFrame, categories: DataFrame, groups: DataFrame) -> DataFrame:
     """``news`` plus ``categ_group_id`` and ``label``; NULL label when the category
-    is NULL or unknown.  The label table is a dimension, broadcast after a size check."""
-    labels = broadcast_if_small(category_labels(categories, groups))
-    return news.join(labels, "categ_id", "left")
+    is NULL or unknown.  The label table is a dimension: the planner broadcasts it
+    by its size statistics."""
+    return news.join(category_labels(categories, groups), "categ_id", "left")
 
 
 def label_news(news: DataFrame, categories: DataFrame, groups: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def set_category_groups(categories: DataFrame, mapping: DataFrame) -> DataFrame:
     group (or is NULL); unmapped categories keep theirs; unmatched mapping rows do
     nothing."""
     m = mapping.select("categ_name", F.col("categ_group_id").alias("_mapped"), F.lit(True).alias("_hit"))
-    return (categories.join(broadcast_if_small(m), "categ_name", "left")
+    return (categories.join(m, "categ_name", "left")
             .select("categ_id",
                     F.when(F.col("_hit"), F.col("_mapped")).otherwise(F.col("categ_group_id"))
                     .alias("categ_group_id"),
@@ -52,7 +51,7 @@ def dangling_references(news: DataFrame, sources: DataFrame, categories: DataFra
     def missing(refs: DataFrame, col: str, known: DataFrame, key: str, kind: str) -> DataFrame:
         counted = refs.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("refs"))
         keys = known.select(F.col(key).alias(col)).distinct()
-        return (counted.join(broadcast_if_small(keys), col, "left_anti")
+        return (counted.join(keys, col, "left_anti")
                 .select(F.lit(kind).alias("kind"), F.col(col).alias("ref_id"), "refs"))
 
     return (missing(news, "source_id", sources, "source_id", "source")

@@ -134,7 +134,7 @@ def _per_source_counts(cube: DataFrame, keys: list[tuple[int, str]]) -> DataFram
     the per-day branch share one cube and Spark reuses its shuffle (one scan of
     the facts); ids absent from the sources table drop out."""
     if keys:
-        id_to_key = F.create_map(*[x for i, k in keys for x in (F.lit(i).cast("long"), F.lit(k))])
+        id_to_key = F.expr("map(" + ", ".join(f"CAST({int(i)} AS BIGINT), {_sql_text(k)}" for i, k in keys) + ")")
         key = F.try_element_at(id_to_key, F.col("source_id"))
     else:
         key = F.lit(None).cast("string")
@@ -145,11 +145,21 @@ def _per_source_counts(cube: DataFrame, keys: list[tuple[int, str]]) -> DataFram
         F.map_from_entries(F.collect_list(F.struct("key", "n24"))).alias("_src24"))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_map(pairs, value_type: str) -> Column:
+    """A literal map built from one SQL expression (one call, however many entries)."""
+    body = ", ".join(f"{k}, CAST({v} AS {value_type})" for k, v in pairs)
+    return F.expr(f"map({body})")
+
+
 def _fill_keys(m: Column, keys: list[tuple[int, str]]) -> Column:
     """A map with an entry for every key, in key-list order; absent ones 0."""
     if not keys:
         return F.create_map().cast("map<string,bigint>")
-    zeros = F.create_map(*[x for _, k in keys for x in (F.lit(k), F.lit(0).cast("long"))])
+    zeros = literal_map([(_sql_text(k), 0) for _, k in keys], "BIGINT")
     return F.map_zip_with(zeros, F.coalesce(m, F.create_map().cast("map<string,bigint>")),
                           lambda k, zero, v: F.coalesce(v, zero).cast("long"))
 
