@@ -87,6 +87,7 @@ def apply_batch(store, entries: DataFrame, fetched_urls: DataFrame, batch_id: in
     from feedmart.operators.loading import load_runs
     if store.has_batch(batch_id):
         return False
+    entries = entries.checkpoint()
     result = load_runs(entries, store.news(), store.sources(), store.categories(), fetched_urls)
     tables = {"sources": result["sources"], "categories": result["categories"],
               "rejected_entries": result["rejected"], "fetches": fetched_urls.distinct(),
@@ -98,11 +99,12 @@ def apply_batch(store, entries: DataFrame, fetched_urls: DataFrame, batch_id: in
 
 def ingest_bodies(store, bodies: DataFrame, batch_id: int) -> bool:
     """Parse landed fetches and load them as one batch."""
+    from feedmart.session import checkpoint_dir
     from feedmart.sources import feeds as fd
-    fetches = fd.distinct_fetches(bodies)
-    entries = fd.parse_feeds(fetches).drop("categories")
-    return apply_batch(store, entries, fetches.select("poll_id", "source_url"), batch_id,
-                       fd.broken_feeds(fetches))
+    checkpoint_dir(bodies.sparkSession)
+    docs = fd.parse_documents(fd.distinct_fetches(bodies)).checkpoint()
+    return apply_batch(store, fd.entries_of(docs).drop("categories"), docs.select("poll_id", "source_url"),
+                       batch_id, fd.broken_of(docs))
 
 
 def ingest_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -104,3 +104,45 @@ def load_sequentially(entries, news, sources, categories, fetched):
                              "item_url": e["link"], "item_description": e["description"],
                              "source_id": sid, "categ_id": cid})
     return appended, srcs, catrows
+
+
+def parse_document(body, error):
+    """(status, entries) of one fetch with ElementTree; entries are dicts."""
+    import xml.etree.ElementTree as ET
+    if error is not None or body is None:
+        return "fetch_error", []
+    try:
+        root = ET.fromstring(body.encode("utf-8"))
+    except ET.ParseError:
+        return "malformed", []
+    tag = root.tag.split("}")[-1]
+
+    def text(el):
+        return None if el is None else (el.text or "")
+
+    def child(el, name):
+        for c in el:
+            if c.tag.split("}")[-1] == name:
+                return c
+        return None
+
+    def children(el, name):
+        return [c for c in el if c.tag.split("}")[-1] == name]
+
+    if tag == "rss":
+        channel = child(root, "channel")
+        items = [] if channel is None else children(channel, "item")
+        return "rss", [{"title": text(child(i, "title")), "link": text(child(i, "link")),
+                        "description": text(child(i, "description")),
+                        "categories": [text(c) for c in children(i, "category")],
+                        "published": text(child(i, "pubDate"))} for i in items]
+    if tag == "feed":
+        out = []
+        for e in children(root, "entry"):
+            links = [l for l in children(e, "link") if l.get("rel") in (None, "alternate")]
+            out.append({"title": text(child(e, "title")), "link": links[0].get("href") if links else None,
+                        "description": text(child(e, "summary")),
+                        "categories": [c.get("term") for c in children(e, "category")],
+                        "published": text(child(e, "published"))})
+        return "atom", out
+    return "not_feed", []
