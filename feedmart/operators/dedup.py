@@ -48,16 +48,33 @@ def deduplicate_news(news: DataFrame) -> DataFrame:
 
 def duplicate_rank(news: DataFrame) -> DataFrame:
     """Position of each row's id among the rows sharing its URL and date (1 = kept),
-    and the group's size; both NULL for a NULL URL."""
-    keyed = news.select("item_id", *KEY)
-    w = Window.partitionBy(*KEY)
-    ranked = keyed.where(F.col("item_url").isNotNull()).select(
-        "item_id",
-        F.row_number().over(w.orderBy("item_id")).cast("long").alias("dup_rank"),
-        F.count("*").over(w).alias("group_size"))
-    unkeyed = keyed.where(F.col("item_url").isNull()).select(
+    and the group's size; both NULL for a NULL URL.
+
+    Group sizes come from a partially aggregated count, so a singleton needs no
+    sort.  Rows of repeated groups are range-partitioned by (URL, date, id), which
+    splits even one hot group over many tasks; each range numbers its rows
+    locally and a small table of per-(range, group) counts, summed in range
+    order, gives every range its offset within the group.
+    """
+    keyed = news.select("item_id", *KEY).where(F.col("item_url").isNotNull())
+    sizes = keyed.groupBy(*KEY).agg(F.count("*").alias("group_size"))
+    sized = keyed.join(sizes, KEY)
+    singles = sized.where(F.col("group_size") == 1).select(
+        "item_id", F.lit(1).cast("long").alias("dup_rank"), "group_size")
+    ranged = (sized.where(F.col("group_size") > 1)
+              .repartitionByRange(*KEY, "item_id")
+              .withColumn("_part", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *KEY).orderBy("item_id")))
+    per_part = ranged.groupBy("_part", *KEY).agg(F.count("*").alias("_n"))
+    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*KEY).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    repeats = (local.join(offsets.select("_part", *KEY, "_offset"), ["_part", *KEY])
+               .select("item_id", (F.col("_offset") + F.col("_local")).cast("long").alias("dup_rank"),
+                       "group_size"))
+    unkeyed = news.where(F.col("item_url").isNull()).select(
         "item_id", F.lit(None).cast("long").alias("dup_rank"), F.lit(None).cast("long").alias("group_size"))
-    return ranked.unionByName(unkeyed)
+    return singles.unionByName(repeats).unionByName(unkeyed)
 
 
 def source_overlap(news: DataFrame) -> DataFrame:

@@ -109,3 +109,26 @@ def test_create_tables_leaves_existing_tables(spark):
     assert nullable[("news", "categ_id")] and not nullable[("authors", "author_id")]
     again = maintenance.create_tables(spark, location).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, report_rows))
+
+
+def test_duplicate_rank_splits_a_hot_group(spark):
+    # Made-up rows: one URL and date shared by most rows, spread over many ranges.
+    import datetime as dt
+    from feedmart.schemas import NEWS
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, day, None, "hot", None, i % 3, None, None) for i in range(1, 3001)]
+    rows += [(5000 + i, day, None, f"u{i % 7}", None, 1, None, None) for i in range(50)]
+    rows += [(9000, day, None, None, None, 1, None, None), (9001, day, None, "", None, 1, None, None)]
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    news = spark.createDataFrame(rows, NEWS).repartition(8)
+    got = {r.item_id: (r.dup_rank, r.group_size) for r in dedup.duplicate_rank(news).collect()}
+    groups = {}
+    for r in rows:
+        if r[3] is not None:
+            groups.setdefault(r[3], []).append(r[0])
+    want = {9000: (None, None)}
+    for ids in groups.values():
+        for k, i in enumerate(sorted(ids), start=1):
+            want[i] = (k, len(ids))
+    assert got == want
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
