@@ -78,8 +78,13 @@ def cut_runs(entries: DataFrame, news: DataFrame, sources: DataFrame) -> DataFra
 OUT = [*ENTRY_KEY, "item_date", "link", "title", "category"]
 
 
-def take_new_items(entries, news, sources) -> DataFrame:
-    """Each run's entries from the top until the first one older than the mark."""
+def take_new_items(entries, news, sources, mode: str = "prefix") -> DataFrame:
+    """Each run's entries from the top until the first one older than the mark
+    (``mode='prefix'``), or every entry not older than it (``mode='filter'``)."""
+    if mode == "filter":
+        return take_new_items_filter(entries, news, sources)
+    if mode != "prefix":
+        raise ValueError(f"unknown cut mode {mode!r}")
     cut = cut_runs(entries, news, sources)
     return cut.where(F.col("first_old_pos").isNull() | (F.col("pos") < F.col("first_old_pos"))).select(*OUT)
 
@@ -97,11 +102,15 @@ def lost_entries(entries, news, sources) -> DataFrame:
             .select(*OUT, "first_old_pos"))
 
 
-def fill_category(entries: DataFrame) -> DataFrame:
+def fill_category(entries: DataFrame, mode: str = "carry") -> DataFrame:
     """An entry without a category (NULL or empty) takes the nearest earlier one's
-    in its run; NULL when none has one."""
-    before = Window.partitionBy(*RUN).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    in its run; NULL when none has one.  ``mode='null'`` turns the carry off."""
     own = F.when(has_text(F.col("category")), F.col("category"))
+    if mode == "null":
+        return distinct_entries(entries).select(*ENTRY_KEY, "category", own.alias("filled_category"))
+    if mode != "carry":
+        raise ValueError(f"unknown category mode {mode!r}")
+    before = Window.partitionBy(*RUN).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     return (distinct_entries(entries)
             .select(*ENTRY_KEY, "category", F.last(own, ignorenulls=True).over(before).alias("filled_category")))
 

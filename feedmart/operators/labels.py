@@ -57,3 +57,26 @@ def dangling_references(news: DataFrame, sources: DataFrame, categories: DataFra
     return (missing(news, "source_id", sources, "source_id", "source")
             .unionByName(missing(news, "categ_id", categories, "categ_id", "category"))
             .unionByName(missing(categories, "categ_group_id", groups, "categ_group_id", "group")))
+
+
+def normalized_name(name):
+    """A category name lower-cased, with runs of white space collapsed to one
+    space and removed at both ends."""
+    return F.regexp_replace(F.regexp_replace(F.lower(name), r"\s+", " "), r"^ | $", "")
+
+
+def category_variants(categories: DataFrame, news: DataFrame) -> DataFrame:
+    """Categories whose name equals another category's except for case and white
+    space, with their article counts: candidates for one group in the mapping.
+    The window runs over the categories dimension, partitioned by the normalised
+    name; article counts are one partially aggregated pass over news."""
+    from pyspark.sql import Window
+    named = categories.where(F.col("categ_name").isNotNull()).select(
+        "categ_id", "categ_name", normalized_name(F.col("categ_name")).alias("normalized_name"))
+    variants = (named.withColumn("_names", F.size(F.collect_set("categ_name").over(
+        Window.partitionBy("normalized_name"))))
+        .where(F.col("_names") > 1).drop("_names"))
+    articles = news.groupBy("categ_id").agg(F.count("*").alias("articles"))
+    return (variants.join(articles, "categ_id", "left")
+            .select("normalized_name", "categ_id", "categ_name",
+                    F.coalesce("articles", F.lit(0)).cast("long").alias("articles")))

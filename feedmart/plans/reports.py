@@ -157,3 +157,9 @@ def predict_category(spark, folder) -> DataFrame:
     from feedmart.operators import estimates
     t = Tables(spark, folder)
     return estimates.predict_category(t.news, t.categories)
+
+
+def category_variants(spark, folder) -> DataFrame:
+    """Categories named like another one but for case and white space."""
+    t = Tables(spark, folder)
+    return labels.category_variants(t.categories, t.news)

@@ -110,3 +110,21 @@ def test_parse_matches_plain_python_on_landed_texts(spark, scale):
     fe = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).feed_entries
     rows = fe.select("published", parse_published(F.col("published")).alias("d")).distinct().collect()
     assert all(r.d == parse_date(r.published) for r in rows)
+
+
+def test_modes_keep_later_entries_and_skip_the_carry(spark):
+    # Made-up store and feed, as in the golden case.
+    t = dt.datetime
+    news = spark.createDataFrame([(1, t(2024, 1, 10, 10, 0), "stored", "a2", None, 1, 2, None)], NEWS)
+    sources = spark.createDataFrame([(1, "https://alpha.example/rss", "alpha")], SOURCES)
+    categories = spark.createDataFrame([(1, None, "A"), (2, None, "B")], CATEGORIES)
+    u = "https://alpha.example/rss"
+    rows = [(7, u, 0, "t0", "a0", None, "A", "10 Jan 2024 12:00 +0000"),
+            (7, u, 1, "t1", "a1", None, None, "10 Jan 2024 11:00 +0000"),
+            (7, u, 3, "t3", "a3", None, "C", "10 Jan 2024 09:59 +0000"),
+            (7, u, 4, "t4", "a4", None, "D", "10 Jan 2024 11:30 +0000")]
+    entries = spark.createDataFrame(rows, FEED_ENTRIES)
+    result = load_runs(entries, news, sources, categories, entries.select("poll_id", "source_url"),
+                       cut_mode="filter", category_mode="null")
+    got = sorted((r.item_url, r.categ_id) for r in result["news"].collect())
+    assert got == [("a0", 1), ("a1", None), ("a4", 3)]
