@@ -51,11 +51,14 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.folder, name)
+        return self._frames[name]
 
 
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
