@@ -54,9 +54,3 @@ def sequence_ids(df: DataFrame, order: list[str], start: Column | int, name: str
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (running_offsets(df, order, name="_seq")
             .withColumn(name, (start_col + F.col("_seq")).cast("long")).drop("_seq"))
-
-
-def max_id(df: DataFrame, column: str) -> int:
-    """Largest id of a table, 0 when empty (one aggregate, answered from Parquet statistics)."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value or 0)

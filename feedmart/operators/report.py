@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.dates import from_epoch_seconds, epoch_seconds, is_recent, ntz
+from feedmart.functions.dates import epoch_seconds, from_epoch_seconds, is_recent, iso_weekday, ntz
 from feedmart.functions.text import column_base
 from feedmart.operators.labels import attach_labels
 from feedmart.schemas import WEEKDAY_COLUMNS
@@ -44,8 +44,8 @@ def daily_counts(news: DataFrame, categories: DataFrame, groups: DataFrame) -> D
 
 
 def _weekday_sums(count: Column) -> list[Column]:
-    return [F.coalesce(F.sum(F.when(F.weekday("day") == k, count)), F.lit(0)).cast("long").alias(name)
-            for k, name in enumerate(WEEKDAY_COLUMNS)]
+    return [F.coalesce(F.sum(F.when(iso_weekday(F.col("day")) == k, count)), F.lit(0)).cast("long").alias(name)
+            for k, name in enumerate(WEEKDAY_COLUMNS, start=1)]
 
 
 def _day_measures(per_day: DataFrame, n: str, group: str = LABEL) -> DataFrame:

@@ -6,7 +6,6 @@ its checkpoint."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedmart.plans.reports import report_time
 from feedmart.session import new_run_dir

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from feedmart.schemas import FEED_BODIES, SOURCE_CONFIG
 from feedmart.sources import config as cfg
@@ -74,3 +73,11 @@ def test_source_list(spark):
                        (3, "https://WWW.C.example", "removed"), (3, "https://www.a.example/rss", "removed")}
     in_force = {r.source_url: r.pos for r in cfg.list_in_force(config, "2024-01-01 12:00:00").collect()}
     assert in_force == {"https://www.a.example/rss": 0, "http://b.example/x": 1}
+
+
+def test_combine_feeds_lands_separate_landings_as_one(spark):
+    first = spark.createDataFrame(BODIES[:3], FEED_BODIES)
+    second = spark.createDataFrame(BODIES[3:], FEED_BODIES)
+    combined = fd.combine_feeds(first, second)
+    assert combined.count() == len(BODIES)
+    assert fd.parse_feeds(combined).count() == fd.parse_feeds(spark.createDataFrame(BODIES, FEED_BODIES)).count()

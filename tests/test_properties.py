@@ -6,7 +6,6 @@ import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from feedmart.operators import dedup, report
 from feedmart.schemas import CATEGORIES, CATEGORY_GROUPS, NEWS, SOURCES

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from feedmart.operators import dedup, report
 from feedmart.plans import ingest
