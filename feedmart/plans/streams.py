@@ -33,6 +33,22 @@ def stream_category_summary(spark: SparkSession, folder: str, as_of=None, out: s
                                         out or new_run_dir(spark, "stream_category_summary"))
 
 
+def _loader(store):
+    """The micro-batch step of a feed stream: drop fetches already applied (a
+    fetch landed twice counts once), then load the rest as the batch with the
+    micro-batch id, unless that batch landed before (a replay)."""
+    from feedmart.plans.ingest import ingest_bodies
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if store.has_batch(batch_id):
+            return
+        fresh = batch.dropDuplicates(["poll_id", "source_url"]).join(
+            store.applied_fetches(), ["poll_id", "source_url"], "left_anti").checkpoint()
+        ingest_bodies(store, fresh, batch_id)
+
+    return apply
+
+
 def ingest_stream(spark: SparkSession, folder: str, landing: str | None = None,
                   out: str | None = None) -> DataFrame:
     """Keep loading landed fetches (``feed_bodies`` of ``landing``, default the
@@ -43,18 +59,28 @@ def ingest_stream(spark: SparkSession, folder: str, landing: str | None = None,
     polls in order, marks advancing between them.  A replayed micro-batch finds
     its batch landed and adds nothing.  Returns every appended article row.
     """
-    from feedmart.plans.ingest import ingest_bodies
     from feedmart.sources.tables import Store
     out = out or new_run_dir(spark, "ingest_stream")
     store = Store(spark, folder, out)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(batch_id):
-            return
-        fresh = batch.dropDuplicates(["poll_id", "source_url"]).join(
-            store.applied_fetches(), ["poll_id", "source_url"], "left_anti").checkpoint()
-        ingest_bodies(store, fresh, batch_id)
+    apply = _loader(store)
 
     jobs.run_available(jobs.table_stream(spark, landing or folder, "feed_bodies"),
                        f"{out}/_checkpoints/ingest", apply)
     return store.appended_news()
+
+
+def start_ingest_stream(spark: SparkSession, folder: str, out: str, landing: str | None = None,
+                        interval: str = "5 minutes"):
+    """The continuous form of :func:`ingest_stream`: a query that loads whatever
+    landed every ``interval`` until stopped, resuming from its checkpoint in
+    ``out``.  Returns the running ``StreamingQuery``; the maintained rows are
+    ``Store(spark, folder, out).appended_news()``."""
+    from feedmart.sources.tables import Store
+    store = Store(spark, folder, out)
+
+    apply = _loader(store)
+
+    return (jobs.table_stream(spark, landing or folder, "feed_bodies").writeStream
+            .foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoints/ingest")
+            .trigger(processingTime=interval).start())

@@ -132,3 +132,13 @@ def test_duplicate_rank_splits_a_hot_group(spark):
             want[i] = (k, len(ids))
     assert got == want
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_views_answer_the_summary_query(spark):
+    out = tempfile.mkdtemp(prefix="feedmart-views-")
+    written = maintenance.maintain_mart(spark, _folder(), AS_OF, out)
+    names = maintenance.register_views(spark, _folder(), out)
+    assert {"news", "sources", "categories_summary"} <= set(names)
+    stored = spark.sql("SELECT * FROM categories_summary")
+    assert stored.count() == written.count()
+    assert spark.sql("SELECT count(*) AS n FROM news").first().n == Tables(spark, _folder()).news.count()

@@ -105,3 +105,20 @@ def test_ingest_stream_equals_one_batch(spark):
     assert_same(rows_of(streamed.select(*cols)), rows_of(batch.select(*cols)))
     ids = [r.item_id for r in streamed.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_continuous_ingest_stream_loads_and_stops(spark):
+    from feedmart.plans.streams import start_ingest_stream
+    from feedmart.sources.tables import Store
+    folder = _folder()
+    landing = tempfile.mkdtemp(prefix="feedmart-landing-")
+    out = tempfile.mkdtemp(prefix="feedmart-stream-")
+    _land(landing, "feed_bodies", pq.read_table(os.path.join(folder, "feed_bodies.parquet")), 0)
+    query = start_ingest_stream(spark, folder, out, landing, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = ingest.ingest_batch(spark, folder, tempfile.mkdtemp(prefix="feedmart-batch-"))
+    cols = [c for c in batch.columns if c != "item_id"]
+    assert_same(rows_of(Store(spark, folder, out).appended_news().select(*cols)), rows_of(batch.select(*cols)))
