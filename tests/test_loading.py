@@ -128,3 +128,10 @@ def test_modes_keep_later_entries_and_skip_the_carry(spark):
                        cut_mode="filter", category_mode="null")
     got = sorted((r.item_url, r.categ_id) for r in result["news"].collect())
     assert got == [("a0", 1), ("a1", None), ("a4", 3)]
+
+
+def test_sequential_scan_fallback_gives_the_same_load(spark, monkeypatch):
+    import feedmart.operators.loading as loading
+    monkeypatch.setattr(loading, "MARK_ROUNDS", 0)
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    _check(spark, t.feed_entries, t.news, t.sources, t.categories)
