@@ -87,3 +87,24 @@ def predict_category(news: DataFrame, categories: DataFrame, num_features: int =
     ])
     model = pipeline.fit(indexer.transform(train))
     return model.transform(score).select("item_id", F.col("_predicted").cast("long").alias("predicted"))
+
+
+def source_lag(docs_entries: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per feed URL, how long after publication its items first arrived.
+
+    An item is a distinct (source URL, link) with a readable date; its lag is
+    the time from that date to the earliest fetch that delivered it, in
+    minutes (negative for future-dated items).  Reported: items, median and
+    90th-percentile lag (percentile sketch) and the largest lag."""
+    from feedmart.functions.dates import epoch_seconds, with_item_date
+    dated = (with_item_date(docs_entries, "published", "item_date")
+             .where(F.col("item_date").isNotNull() & F.col("link").isNotNull())
+             .join(fetches.select("poll_id", "source_url", "fetched_at"), ["poll_id", "source_url"]))
+    first = dated.groupBy("source_url", "link").agg(
+        F.min(F.struct("fetched_at", "item_date")).alias("f"))
+    lag = ((epoch_seconds(F.col("f.fetched_at")) - epoch_seconds(F.col("f.item_date"))) / 60.0)
+    q = F.percentile_approx(lag, [0.5, 0.9], QUANTILE_ACCURACY)
+    return (first.groupBy("source_url")
+            .agg(F.count("*").alias("items"), q.alias("q"), F.max(lag).alias("max_lag_minutes"))
+            .select("source_url", "items", F.col("q")[0].alias("median_lag_minutes"),
+                    F.col("q")[1].alias("p90_lag_minutes"), "max_lag_minutes"))

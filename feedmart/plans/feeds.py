@@ -74,3 +74,10 @@ def fetch_feeds(spark: SparkSession, folder: str, fetcher=None, parallelism: int
     requests = (cfg.parse_source_list(Tables(spark, folder).source_config)
                 .select(F.col("config_id").alias("poll_id"), "source_url").distinct())
     return fd.fetch_feeds(requests, fetcher or fd.http_fetcher(), parallelism)
+
+
+def source_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Freshness per feed URL: minutes from publication to first delivery."""
+    from feedmart.operators.estimates import source_lag as lag
+    fetches = fd.distinct_fetches(Tables(spark, folder).feed_bodies)
+    return lag(fd.entries_of(fd.parse_documents(fetches)), fetches)
