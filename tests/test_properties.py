@@ -88,3 +88,19 @@ def test_report_plan_is_narrow_and_jvm_only(spark):
     physical = df._jdf.queryExecution().toString()
     assert "ReadSchema: struct<item_date:timestamp_ntz,source_id:bigint,categ_id:bigint>" in physical or \
         "item_date:timestamp_ntz,source_id:bigint,categ_id:bigint" in physical
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from feedmart.plans import ingest, reports
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    jobs = [reports.category_summary, reports.rolling_24h_counts, ingest.parse_published, ingest.take_new_items]
+    results = {}
+    try:
+        for zone in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            for job in jobs:
+                results.setdefault(job.__name__, []).append(rows_of(job(spark, folder)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, runs in results.items():
+        assert runs[0] == runs[1] == runs[2], name
