@@ -4,6 +4,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedmart.operators.loading import load_runs
@@ -135,3 +137,32 @@ def test_sequential_scan_fallback_gives_the_same_load(spark, monkeypatch):
     monkeypatch.setattr(loading, "MARK_ROUNDS", 0)
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     _check(spark, t.feed_entries, t.news, t.sources, t.categories)
+
+
+HOURS = [f"10 Jan 2024 {h:02d}:00 +0000" for h in range(0, 24, 3)] + ["junk", None]
+entry_strategy = st.tuples(st.sampled_from(["l1", "l2", "l3", "l4", None]), st.sampled_from(HOURS),
+                           st.sampled_from(["A", "B", "", None]))
+run_strategy = st.lists(entry_strategy, min_size=0, max_size=6)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(runs=st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["u1", "u2", "u3"]), run_strategy),
+                     min_size=1, max_size=7),
+       stored_hour=st.sampled_from([None, 3, 9, 15]))
+def test_generated_feeds_load_like_sequential_application(spark, runs, stored_hour):
+    # Made-up feeds: several polls per source, backdated and repeated links across sources.
+    rows, seen = [], set()
+    for poll, url, entries in runs:
+        if (poll, url) in seen:
+            continue
+        seen.add((poll, url))
+        for pos, (link, published, category) in enumerate(entries):
+            rows.append((poll, f"https://{url}.example/rss", pos, "t", link, "d", category, published))
+    if not rows:
+        return
+    stored = [] if stored_hour is None else [
+        (1, dt.datetime(2024, 1, 10, stored_hour), "s", "l2", None, 1, None, None)]
+    news = spark.createDataFrame(stored, NEWS)
+    sources = spark.createDataFrame([(1, "https://u1.example/rss", "u1")], SOURCES)
+    categories = spark.createDataFrame([(1, None, "A")], CATEGORIES)
+    _check(spark, spark.createDataFrame(rows, FEED_ENTRIES), news, sources, categories)
