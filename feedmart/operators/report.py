@@ -238,6 +238,25 @@ def recent_source_counts(news, categories, groups, sources, as_of) -> DataFrame:
     return _explode_sources(cube, keys, "n24", "count_24")
 
 
+def hour_buckets(labelled_news: DataFrame) -> DataFrame:
+    """Labelled articles counted per (label, first whole hour at or after them):
+    ``_h`` is that hour in hours since 1970-01-01."""
+    first_end = F.ceil(epoch_seconds(F.col("item_date")) / F.lit(3600)).cast("long")
+    return labelled_news.groupBy(LABEL, first_end.alias("_h")).agg(F.count("*").alias("n"))
+
+
+def rolling_from_buckets(buckets: DataFrame, first_hour, last_hour) -> DataFrame:
+    """Spread hour buckets over the 24 hour ends each belongs to, within
+    [first_hour, last_hour], and sum them."""
+    lo = epoch_seconds(ntz(first_hour))
+    hi = epoch_seconds(ntz(last_hour))
+    spread = buckets.select(LABEL, F.explode(F.sequence(F.col("_h"), F.col("_h") + 23)).alias("_h"), "n")
+    hour_end = from_epoch_seconds(F.col("_h") * 3600)
+    return (spread.where((F.col("_h") * 3600 >= lo) & (F.col("_h") * 3600 <= hi))
+            .groupBy(LABEL, "_h").agg(F.sum("n").alias("count"))
+            .select(LABEL, hour_end.alias("hour_end"), "count"))
+
+
 def rolling_24h_counts(news, categories, groups, first_hour, last_hour) -> DataFrame:
     """Per label and whole hour h in [first_hour, last_hour]: articles with
     h - 1 day < item_date <= h.
@@ -246,17 +265,7 @@ def rolling_24h_counts(news, categories, groups, first_hour, last_hour) -> DataF
     such bucket then feeds the 24 hours it belongs to.  Work is proportional to
     labels x hours, not to the article count.
     """
-    secs = epoch_seconds(F.col("item_date"))
-    first_end = F.ceil(secs / F.lit(3600)).cast("long")
-    buckets = (labelled(news, categories, groups)
-               .groupBy(LABEL, first_end.alias("_h")).agg(F.count("*").alias("n")))
-    lo = epoch_seconds(ntz(first_hour))
-    hi = epoch_seconds(ntz(last_hour))
-    spread = (buckets.select(LABEL, F.explode(F.sequence(F.col("_h"), F.col("_h") + 23)).alias("_h"), "n"))
-    hour_end = from_epoch_seconds(F.col("_h") * 3600)
-    return (spread.where((F.col("_h") * 3600 >= lo) & (F.col("_h") * 3600 <= hi))
-            .groupBy(LABEL, "_h").agg(F.sum("n").alias("count"))
-            .select(LABEL, hour_end.alias("hour_end"), "count"))
+    return rolling_from_buckets(hour_buckets(labelled(news, categories, groups)), first_hour, last_hour)
 
 
 def source_summary(news: DataFrame, sources: DataFrame, as_of) -> DataFrame:

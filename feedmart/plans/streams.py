@@ -16,6 +16,13 @@ def stream_daily_counts(spark: SparkSession, folder: str, out: str | None = None
     return jobs.stream_daily_counts(spark, folder, folder, out or new_run_dir(spark, "stream_daily_counts"))
 
 
+def stream_rolling_24h_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The hourly rolling counts from the first hour of the history to the report time."""
+    from feedmart.plans.reports import DEFAULT_FIRST_HOUR
+    return jobs.stream_rolling_24h_counts(spark, folder, folder, DEFAULT_FIRST_HOUR, report_time(spark),
+                                          out or new_run_dir(spark, "stream_rolling_24h_counts"))
+
+
 def stream_source_marks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return jobs.stream_source_marks(spark, folder, out or new_run_dir(spark, "stream_source_marks"))
 

@@ -64,6 +64,24 @@ def stream_daily_counts(spark: SparkSession, news_folder: str, dims_folder: str,
     return latest(spark, path)
 
 
+def stream_rolling_24h_counts(spark: SparkSession, news_folder: str, dims_folder: str, first_hour,
+                              last_hour, out: str) -> DataFrame:
+    """Hourly rolling 24-hour counts per label, kept current as news rows stream
+    in.  The state is one count per (label, hour bucket); after each batch the
+    buckets are spread over their 24 hour ends and written as a new version."""
+    from feedmart.sources.tables import Tables
+    t = Tables(spark, dims_folder)
+    labelled = (lb.attach_labels(table_stream(spark, news_folder, "news").select("item_date", "categ_id"),
+                                 t.categories, t.category_groups)
+                .select(F.col("label").alias("categ_name"), "item_date"))
+    buckets = report.hour_buckets(labelled)
+    path = table_path(out, "rolling_24h_counts")
+    run_available(buckets, f"{out}/_checkpoints/rolling_24h_counts",
+                  lambda df, batch_id: _write_version(report.rolling_from_buckets(df, first_hour, last_hour),
+                                                      path, batch_id), "complete")
+    return latest(spark, path)
+
+
 def stream_source_marks(spark: SparkSession, news_folder: str, out: str) -> DataFrame:
     """Newest stored date per source, maintained as rows arrive; a max never moves back."""
     marks = table_stream(spark, news_folder, "news").groupBy("source_id").agg(F.max("item_date").alias("mark"))

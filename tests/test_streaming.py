@@ -122,3 +122,13 @@ def test_continuous_ingest_stream_loads_and_stops(spark):
     batch = ingest.ingest_batch(spark, folder, tempfile.mkdtemp(prefix="feedmart-batch-"))
     cols = [c for c in batch.columns if c != "item_id"]
     assert_same(rows_of(Store(spark, folder, out).appended_news().select(*cols)), rows_of(batch.select(*cols)))
+
+
+def test_stream_rolling_24h_counts(spark):
+    t = Tables(spark, _folder())
+    first, last = "2024-01-01 01:00:00", "2024-03-25 00:00:00"
+    result, rerun = _run_in_pieces(
+        "news", 3, lambda land, out: jobs.stream_rolling_24h_counts(spark, land, _folder(), first, last, out))
+    want = rows_of(report.rolling_24h_counts(t.news, t.categories, t.category_groups, first, last))
+    assert_same(rows_of(result), want)
+    assert_same(rows_of(rerun), want)
