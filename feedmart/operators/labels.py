@@ -80,3 +80,18 @@ def category_variants(categories: DataFrame, news: DataFrame) -> DataFrame:
     return (variants.join(articles, "categ_id", "left")
             .select("normalized_name", "categ_id", "categ_name",
                     F.coalesce("articles", F.lit(0)).cast("long").alias("articles")))
+
+
+def duplicate_sources(sources: DataFrame, news: DataFrame) -> DataFrame:
+    """Registered sources whose URL equals another source's but for case and
+    trailing slashes, with their article counts, so that one of them can be
+    retired.  The window runs over the sources dimension."""
+    from pyspark.sql import Window
+    normalized = F.regexp_replace(F.lower(F.col("source_url")), r"/+$", "")
+    keyed = (sources.where(F.col("source_url").isNotNull())
+             .select("source_id", "source_url", normalized.alias("normalized_url")))
+    shared = keyed.withColumn("_n", F.count("*").over(Window.partitionBy("normalized_url"))).where("_n > 1")
+    articles = news.groupBy("source_id").agg(F.count("*").alias("articles"))
+    return (shared.join(articles, "source_id", "left")
+            .select("normalized_url", "source_id", "source_url",
+                    F.coalesce("articles", F.lit(0)).cast("long").alias("articles")))

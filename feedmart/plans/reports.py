@@ -163,3 +163,9 @@ def category_variants(spark, folder) -> DataFrame:
     """Categories named like another one but for case and white space."""
     t = Tables(spark, folder)
     return labels.category_variants(t.categories, t.news)
+
+
+def duplicate_sources(spark, folder) -> DataFrame:
+    """Sources registered twice under URLs differing only by case or a trailing slash."""
+    t = Tables(spark, folder)
+    return labels.duplicate_sources(t.sources, t.news)
