@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import materialised
+from feedmart.llm.common import broadcast_if_small, materialised
 
 #: Places of the table that counts shingles by hash; it only decides their order.
 COUNT_PLACES = 1 << 18
@@ -100,8 +100,8 @@ def count_shingles(docs: DataFrame, like: Likeness) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, total = Shingler(like.words), np.zeros(COUNT_PLACES, np.int64)
         for batch in batches:
-            for s in shingler.sets(batch["text"].tolist()):
-                np.add.at(total, (s % np.uint64(COUNT_PLACES)).astype(np.int64), 1)
+            places = [(s % np.uint64(COUNT_PLACES)).astype(np.int64) for s in shingler.sets(batch["text"].tolist())]
+            total += np.bincount(np.concatenate([np.zeros(0, np.int64), *places]), minlength=COUNT_PLACES)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"at": at, "n": total[at]})
 
@@ -164,8 +164,20 @@ def _possible(like: Likeness, n_a: Column, missing_a: Column, n_b: Column, missi
     return like.may_link(F.least(n_a - missing_a, n_b - missing_b), n_a + n_b)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, counted exactly."""
+def linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, counted exactly.  Only the texts that
+    occur in ``pairs`` are read again and moved, one document for each distinct set."""
+    pairs = materialised(pairs.distinct())
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = materialised(signed.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")))
+
+    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler, seen = Shingler(like.words), set()
+        for batch in batches:
+            batch = batch[~batch["node"].isin(seen)].drop_duplicates("node")
+            seen.update(batch["node"])
+            yield pd.DataFrame({"node": batch["node"], "set": [s.tobytes() for s in shingler.sets(batch["text"].tolist())]})
+
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
         def test(s: bytes, t: bytes) -> bool:
@@ -174,9 +186,12 @@ def linked(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
             return common * like.den >= like.num * (len(s) + len(t) - common)
         return pd.Series([test(s, t) for s, t in zip(x, y)], dtype=bool)
 
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-            .filter(similar("set_a", "set_b")).select("a", "b"))
+    sets = materialised(docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+                        .join(broadcast_if_small(wanted, 24), "row").select("node", "text")
+                        .mapInPandas(shingle, "node long, set binary"))
+    return materialised(pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
+                        .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
+                        .filter(similar("set_a", "set_b")).select("a", "b").distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -201,20 +216,9 @@ def join_components(docs: DataFrame, like: Likeness) -> DataFrame:
     document's own included) per document."""
     signed = materialised(signatures(docs, like, count_shingles(docs, like)))
     lists = materialised(shared_lists(signed))
-    wanted = (signed.join(lists.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row")))
-
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(like.words)
-        for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "set": [s.tobytes() for s in shingler.sets(batch["text"].tolist())]})
-
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
-    sets = materialised(texts.join(wanted, "row").select("node", "text").mapInPandas(shingle, "node long, set binary")
-                        .dropDuplicates(["node"]))
-
     stars = lists.filter((F.col("node") != F.col("center.node")) & _possible(
         like, F.col("n"), F.col("missing"), F.col("center.n"), F.col("center.missing")))
-    links = materialised(linked(stars.select(F.col("center.node").alias("a"), F.col("node").alias("b")).distinct(), sets, like))
+    links = linked(stars.select(F.col("center.node").alias("a"), F.col("node").alias("b")), docs, signed, like)
     roots = components(links)
 
     rooted = (lists.join(roots, "node", "left")
@@ -224,8 +228,8 @@ def join_components(docs: DataFrame, like: Likeness) -> DataFrame:
     a, b = (open_lists.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "missing", "root")]) for x in "ab")
     rest = (a.join(b, (a["key"] == b["key"]) & (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
                    & _possible(like, F.col("n_a"), F.col("missing_a"), F.col("n_b"), F.col("missing_b")))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = materialised(linked(rest, sets, like))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    more = linked(rest, docs, signed, like)
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
