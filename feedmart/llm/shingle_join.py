@@ -35,6 +35,8 @@ from feedmart.llm.common import broadcast_if_small, materialised
 COUNT_PLACES = 1 << 18
 #: Cost of scanning a list of one shingle, in keys enumerated for a small set.
 SCAN_COST = 4
+#: Parts of a set's profile: how many of its hashes fall into each.
+PROFILE = 128
 _P = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,7 +117,7 @@ def signatures(docs: DataFrame, like: Likeness, counts: np.ndarray) -> DataFrame
     """One row per document: doc_id, row (a hash of id and text), node (a hash of the set),
     n (its size) and the keys of its lists, each with the number of rarer prefix shingles
     that a set sharing just this key cannot have in common.  A task gives the keys of equal
-    sets once."""
+    sets once.  The profile counts the set's hashes by parts."""
     shared, limit = docs.sparkSession.sparkContext.broadcast(counts), like.boundary()
     band = like.least_common(limit)
 
@@ -138,13 +140,15 @@ def signatures(docs: DataFrame, like: Likeness, counts: np.ndarray) -> DataFrame
                     if n >= band:
                         keys.append(first[:spare + 1])
                         missing.append(np.arange(spare + 1))
-                out.append((node, n, np.concatenate(keys).view(np.int64), np.concatenate(missing).astype(np.int32)))
-            node, n, keys, missing = zip(*out) if out else ((), (), (), ())
+                profile = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=PROFILE).astype(np.uint32)
+                out.append((node, n, np.concatenate(keys).view(np.int64), np.concatenate(missing).astype(np.int32),
+                            profile.astype(np.uint16).tobytes() if n < 1 << 16 else profile.tobytes()))
+            node, n, keys, missing, profiles = zip(*out) if out else ((), (), (), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], "node": pd.array(node, "Int64"),
-                                "n": n, "keys": keys, "missing": missing})
+                                "n": n, "keys": keys, "missing": missing, "profile": profiles})
 
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").mapInPandas(
-        sign, "doc_id long, row long, node long, n long, keys array<long>, missing array<int>")
+        sign, "doc_id long, row long, node long, n long, keys array<long>, missing array<int>, profile binary")
 
 
 def shared_lists(signed: DataFrame) -> DataFrame:
@@ -165,9 +169,26 @@ def _possible(like: Likeness, n_a: Column, missing_a: Column, n_b: Column, missi
 
 
 def linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, counted exactly.  Only the texts that
-    occur in ``pairs`` are read again and moved, one document for each distinct set."""
+    """The pairs (a, b) whose sets are similar enough, counted exactly.
+
+    Two sets have at most as much in common as their profiles, summed over the smaller count of
+    each part, so most pairs are refused by their profiles.  Only the texts of the others are
+    read again and moved, one document for each distinct set."""
+    def size(profile: bytes) -> np.ndarray:
+        return np.frombuffer(profile, np.uint16 if len(profile) == 2 * PROFILE else np.uint32).astype(np.int64)
+
+    @F.pandas_udf("boolean")
+    def possible(x: pd.Series, y: pd.Series) -> pd.Series:
+        def test(a: np.ndarray, b: np.ndarray) -> bool:
+            return np.minimum(a, b).sum() * (like.num + like.den) >= like.num * (a.sum() + b.sum())
+        return pd.Series([test(size(a), size(b)) for a, b in zip(x, y)], dtype=bool)
+
     pairs = materialised(pairs.distinct())
+    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    profiles = materialised(signed.select("node", "profile").join(named, "node").dropDuplicates(["node"]))
+    pairs = materialised(pairs.join(profiles.select(F.col("node").alias("a"), F.col("profile").alias("profile_a")), "a")
+                         .join(profiles.select(F.col("node").alias("b"), F.col("profile").alias("profile_b")), "b")
+                         .filter(possible("profile_a", "profile_b")).select("a", "b"))
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = materialised(signed.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")))
 
