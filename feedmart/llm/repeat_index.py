@@ -10,7 +10,8 @@ the repetitive part of the corpus.  Strings that follow each other and share the
 smallest hash travel as one snippet.  A bucket indexes its distinct snippets with a
 run-length compressed Burrows-Wheeler transform.  Walking it backwards from the ends of
 all snippets at once gives, for every position, the rows that match for 50 bytes or more;
-samples where these row runs begin tell the earliest document among them.
+samples where these row runs begin tell the earliest document among them.  A snippet that is
+the only one under its hash can only equal itself, so it needs no place in the index.
 
 Texts move in packs of bounded size, and the number of buckets grows with the corpus, so
 that a task's memory stays the same.  A snippet shared by many documents is indexed once.
@@ -85,7 +86,7 @@ class Pack:
         last = np.r_[first[1:], len(code)] - 1
         return code[first], doc[first] != doc[last]
 
-    def snippets(self, shared: np.ndarray) -> dict[int, tuple[dict[bytes, int], list[int], list[int]]]:
+    def snippets(self, shared: np.ndarray) -> dict[int, tuple[dict[bytes, int], np.ndarray, np.ndarray]]:
         """By bucket: distinct snippets with a shared hash, numbered, then the number of
         each occurrence and its place among ``start``."""
         out: dict = {}
@@ -95,7 +96,7 @@ class Pack:
             known, number, place = out.setdefault(b, ({}, [], []))
             number.append(known.setdefault(self.data[s:s + n + LENGTH - 1], len(known)))
             place.append(k)
-        return out
+        return {b: (known, np.array(number), np.array(place)) for b, (known, number, place) in out.items()}
 
 
 class RunIndex:
@@ -193,10 +194,15 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
     def find_shared(group: pd.DataFrame) -> pd.DataFrame:
         hashes = [np.frombuffer(h, np.uint32) for h in group["hashes"]]
-        several = [h[np.unpackbits(np.frombuffer(s, np.uint8), count=len(h)) == 1] for h, s in zip(hashes, group["several"])]
-        value, count = np.unique(np.concatenate(hashes), return_counts=True)
-        shared = np.union1d(value[count > 1], np.concatenate(several))
-        found = [h[np.isin(h, shared)].tobytes() for h in hashes]
+        several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(h)) for h, s in zip(hashes, group["several"])]
+        every, several = np.concatenate(hashes), np.concatenate(several)
+        order = np.argsort(every)
+        first = np.r_[True, np.diff(every[order]) != 0]
+        kind = np.cumsum(first) - 1
+        often = (np.bincount(kind) > 1) | (np.bincount(kind, several[order]) > 0)
+        shared = np.empty(len(every), bool)
+        shared[order] = often[kind]
+        found = [h[s].tobytes() for h, s in zip(hashes, np.split(shared, np.cumsum([len(h) for h in hashes])[:-1]))]
         return pd.DataFrame({"copy": group["copy"], "bucket": group["bucket"], "hashes": found})[[len(f) > 0 for f in found]]
 
     shared = materialised(
@@ -216,8 +222,11 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 for bucket, (known, number, place) in pack.snippets(codes(row.shared)).items():
                     first = np.full(len(known), LAST)
                     np.minimum.at(first, number, ids[pack.doc[place]])
-                    out.append((row.copy, bucket, b"".join(known), np.array([len(k) for k in known], np.uint8).tobytes(), first.tobytes()))
-                yield pd.DataFrame(out, columns=["copy", "bucket", "text", "sizes", "first"])
+                    hashes = np.zeros(len(known), np.uint32)
+                    hashes[number] = pack.code[place].astype(np.uint32)
+                    out.append((row.copy, bucket, b"".join(known), np.fromiter(map(len, known), np.uint8, len(known)).tobytes(),
+                                first.tobytes(), hashes.tobytes()))
+                yield pd.DataFrame(out, columns=["copy", "bucket", "text", "sizes", "first", "hashes"])
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
         known: dict[bytes, int] = {}
@@ -227,11 +236,16 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             numbers.append(np.array([known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends], ends)]))
         docs = np.full(len(known), LAST)
         np.minimum.at(docs, np.concatenate(numbers), np.concatenate(firsts))
-        earlier = RunIndex(list(known), docs).earlier()
+        hashes = np.zeros(len(known), np.uint32)
+        hashes[np.concatenate(numbers)] = np.concatenate([np.frombuffer(h, np.uint32) for h in group["hashes"]])
+        _, kind, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        varied, earlier, snippets = np.flatnonzero(count[kind] > 1), np.zeros(len(known), np.int64), list(known)
+        if len(varied):
+            earlier[varied] = RunIndex([snippets[i] for i in varied], docs[varied]).earlier()
         return pd.DataFrame({"copy": group["copy"], "bucket": group["bucket"], "first": [docs[n].tobytes() for n in numbers],
                              "earlier": [earlier[n].tobytes() for n in numbers]})
 
-    answers = (asked.filter("shared is not null").mapInPandas(send_snippets, "copy long, bucket long, text binary, sizes binary, first binary")
+    answers = (asked.filter("shared is not null").mapInPandas(send_snippets, "copy long, bucket long, text binary, sizes binary, first binary, hashes binary")
                .groupBy("bucket").applyInPandas(index, "copy long, bucket long, first binary, earlier binary")
                .groupBy("copy").agg(F.collect_list(F.struct("bucket", "first", "earlier")).alias("answers")))
 
@@ -244,8 +258,12 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 for bucket, (_, number, place) in pack.snippets(codes(row.shared)).items():
                     first = np.frombuffer(answers[bucket]["first"], np.int64)[number]
                     bits = np.frombuffer(answers[bucket]["earlier"], np.int64)[number]
-                    bits = np.where(ids[pack.doc[place]] > first, np.int64(LAST), bits)
                     start, count = pack.start[place], pack.count[place]
+                    whole = ids[pack.doc[place]] > first
+                    np.add.at(change, start[whole], 1)
+                    np.add.at(change, start[whole] + count[whole] + LENGTH - 1, -1)
+                    part = ~whole & (bits != 0)
+                    bits, start, count = bits[part], start[part], count[part]
                     for i in range(MOST):
                         at = start[(i < count) & ((bits >> i) & 1 == 1)] + i
                         change[at] += 1
