@@ -83,7 +83,7 @@ class Pack:
         order = np.lexsort((self.doc, self.code))
         code, doc = self.code[order], self.doc[order]
         first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]][:len(code)])
-        last = np.r_[first[1:], len(code)] - 1
+        last = np.r_[first[1:], len(code)][:len(first)] - 1
         return code[first], doc[first] != doc[last]
 
     def snippets(self, shared: np.ndarray) -> dict[int, tuple[dict[bytes, int], np.ndarray, np.ndarray]]:
