@@ -19,7 +19,7 @@ ZONE_HOURS = {"gmt": 0, "ut": 0, "utc": 0, "z": 0,
 # RFC 822 date, matched against the lower-cased text: optional weekday and comma,
 # day, month, 2- or 4-digit year, hh:mm[:ss], numeric offset or zone name.
 RFC822_PATTERN = (r"^(?:(?:mon|tue|wed|thu|fri|sat|sun),\s*)?(\d{1,2})\s+([a-z]{3})\s+"
-                  r"(\d{4}|\d{2})\s+(\d{1,2}):(\d{2})(?::(\d{2}))?\s+([+-]\d{4}|[a-z]+)$")
+                  r"(\d{4}|\d{2})\s+(\d{2}):(\d{2})(?::(\d{2}))?\s+([+-]\d{4}|[a-z]+)$")
 
 # ISO 8601 instant with a zone: yyyy-mm-ddThh:mm:ss followed by Z or +hh:mm / -hh:mm.
 ISO8601_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}:\d{2})$"

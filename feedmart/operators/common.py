@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder."""
+    from feedmart.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialise a derived join side (an aggregate such as per-source marks or
     the ids of removed copies), count it, and hint a broadcast only when it is
@@ -18,9 +25,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     nothing extra.  Stored dimension tables need no such step: the planner
     broadcasts them by their file-size statistics and shuffles beyond its
     threshold."""
-    from feedmart.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
+    materialised = stored(df)
     return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
 
 
@@ -31,12 +36,13 @@ def running_offsets(df: DataFrame, order: list[str], weight: str | Column | None
 
     Distributed prefix sum: the rows are range-partitioned by ``order``, each range
     is numbered locally, and only the per-range totals (one row per partition) go
-    through a single window.
+    through a single window.  The ranged rows are stored once, because a range
+    partitioning computed twice may cut the ranges at other places.
     """
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    ranged = (df.withColumn("_w", w.cast("long"))
-              .repartitionByRange(*order)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = stored(df.withColumn("_w", w.cast("long"))
+                    .repartitionByRange(*order)
+                    .withColumn("_part", F.spark_partition_id()))
     totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_part_total"))
     part_start = totals.withColumn(
         "_part_start",

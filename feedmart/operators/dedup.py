@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.dates import ntz
-from feedmart.operators.common import small_side
+from feedmart.operators.common import small_side, stored
 
 KEY = ["item_url", "item_date"]
 
@@ -54,16 +54,17 @@ def duplicate_rank(news: DataFrame) -> DataFrame:
     sort.  Rows of repeated groups are range-partitioned by (URL, date, id), which
     splits even one hot group over many tasks; each range numbers its rows
     locally and a small table of per-(range, group) counts, summed in range
-    order, gives every range its offset within the group.
+    order, gives every range its offset within the group.  The ranged rows are stored
+    once, so both uses see the same ranges.
     """
     keyed = news.select("item_id", *KEY).where(F.col("item_url").isNotNull())
     sizes = keyed.groupBy(*KEY).agg(F.count("*").alias("group_size"))
     sized = keyed.join(sizes, KEY)
     singles = sized.where(F.col("group_size") == 1).select(
         "item_id", F.lit(1).cast("long").alias("dup_rank"), "group_size")
-    ranged = (sized.where(F.col("group_size") > 1)
-              .repartitionByRange(*KEY, "item_id")
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = stored(sized.where(F.col("group_size") > 1)
+                    .repartitionByRange(*KEY, "item_id")
+                    .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *KEY).orderBy("item_id")))
     per_part = ranged.groupBy("_part", *KEY).agg(F.count("*").alias("_n"))

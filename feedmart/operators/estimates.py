@@ -45,12 +45,8 @@ TOKENS = r"[^\p{L}\p{N}]+"
 
 
 def _text(news: DataFrame) -> DataFrame:
-    """The text a category is learnt from: the headline, or the description when
-    the headline has no word.  Headlines carry the category's vocabulary; long
-    descriptions mostly add shared filler words."""
-    title = F.lower(F.coalesce("item_title", F.lit("")))
-    description = F.lower(F.coalesce("item_description", F.lit("")))
-    return news.withColumn("_text", F.when(title.rlike(r"[\p{L}\p{N}]"), title).otherwise(description))
+    """The text a category is learnt from: the headline and the whole description."""
+    return news.withColumn("_text", F.lower(F.concat_ws(" ", "item_title", "item_description")))
 
 
 def predict_category(news: DataFrame, categories: DataFrame, num_features: int = 1 << 14,

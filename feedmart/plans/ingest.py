@@ -107,15 +107,20 @@ def ingest_bodies(store, bodies: DataFrame, batch_id: int) -> bool:
                        batch_id, fd.broken_of(docs))
 
 
+def ingest_new_bodies(store, bodies: DataFrame) -> bool:
+    """Load the fetches of ``bodies`` that the store has not applied yet, however old
+    their polls are.  False when there are none."""
+    fresh = bodies.join(store.applied_fetches(), ["poll_id", "source_url"], "left_anti")
+    return not fresh.isEmpty() and ingest_bodies(store, fresh, store.next_batch())
+
+
 def ingest_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the folder's landed fetches into a store started from its tables;
-    returns the appended article rows.  The batch id is the newest poll id, so
-    loading the same landing again adds nothing."""
+    returns the appended article rows.  Each fetch is applied once: loading the same
+    landing again adds nothing, and fetches landed later are loaded by the next run."""
     from feedmart.sources.tables import Store
     store = Store(spark, folder, out or new_run_dir(spark, "ingest_batch"))
-    bodies = Tables(spark, folder).feed_bodies
-    batch_id = bodies.agg(F.max("poll_id")).first()[0] or 0
-    ingest_bodies(store, bodies, batch_id)
+    ingest_new_bodies(store, Tables(spark, folder).feed_bodies)
     return store.appended_news()
 
 
@@ -123,7 +128,7 @@ def load_entries(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """Load the folder's already-parsed entries run by run; returns the appended rows."""
     from feedmart.sources.tables import Store
     store = Store(spark, folder, out or new_run_dir(spark, "load_entries"))
-    entries = Tables(spark, folder).feed_entries
-    batch_id = entries.agg(F.max("poll_id")).first()[0] or 0
-    apply_batch(store, entries, entries.select("poll_id", "source_url"), batch_id)
+    entries = Tables(spark, folder).feed_entries.join(store.applied_fetches(), ["poll_id", "source_url"], "left_anti")
+    if not entries.isEmpty():
+        apply_batch(store, entries, entries.select("poll_id", "source_url"), store.next_batch())
     return store.appended_news()

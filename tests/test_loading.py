@@ -4,6 +4,8 @@ import datetime as dt
 import os
 
 import pytest
+
+from conftest import data_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -166,3 +168,34 @@ def test_generated_feeds_load_like_sequential_application(spark, runs, stored_ho
     sources = spark.createDataFrame([(1, "https://u1.example/rss", "u1")], SOURCES)
     categories = spark.createDataFrame([(1, None, "A")], CATEGORIES)
     _check(spark, spark.createDataFrame(rows, FEED_ENTRIES), news, sources, categories)
+
+
+def test_late_fetches_load_once_and_unfinished_batches_stay_hidden(spark, tmp_path):
+    """A landing that grows without a newer poll is loaded by the next run, and a load
+    stopped before its commit leaves nothing behind."""
+    from feedmart.plans import ingest
+    from feedmart.sources.tables import Store, read_table
+    folder = data_dir("sf0.001")
+    bodies = read_table(spark, folder, "feed_bodies")
+    early = bodies.where("pmod(xxhash64(source_url), 2) = 0")
+    store = Store(spark, folder, str(tmp_path / "store"))
+    commit, store._commit = store._commit, lambda *a: None
+    ingest.ingest_new_bodies(store, early)
+    assert store.appended_news().isEmpty() and not store.commits()
+    store._commit = commit
+    assert ingest.ingest_new_bodies(store, early)
+    first = store.appended_news().count()
+    assert ingest.ingest_new_bodies(store, bodies)
+    assert store.appended_news().count() > first
+    assert not ingest.ingest_new_bodies(store, bodies)
+    applied = store.applied_fetches()
+    assert applied.count() == applied.distinct().count() == bodies.select("poll_id", "source_url").distinct().count()
+
+
+def test_numbering_is_dense_when_written(spark, tmp_path):
+    from feedmart.operators.common import sequence_ids
+    names = spark.range(0, 1_000_000, 1, 16).selectExpr("md5(cast(id as string)) as name", "id as extra")
+    sequence_ids(names, ["name"], 1, "number").write.parquet(str(tmp_path / "numbered"))
+    low, high, distinct = spark.read.parquet(str(tmp_path / "numbered")).selectExpr(
+        "min(number)", "max(number)", "count(distinct number)").first()
+    assert (low, high, distinct) == (1, 1_000_000, 1_000_000)

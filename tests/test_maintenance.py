@@ -101,13 +101,13 @@ def test_create_tables_leaves_existing_tables(spark):
     location = tempfile.mkdtemp(prefix="feedmart-create-")
     t = Tables(spark, _folder("sf0.001"))
     t.news.write.parquet(table_path(location, "news"))
-    report_rows = maintenance.create_tables(spark, location).collect()
+    report_rows = maintenance.create_tables(spark, location, location).collect()
     assert Tables(spark, location).news.count() == t.news.count()
     assert {r.table_name for r in report_rows} == {"news", "sources", "categories", "category_groups", "authors"}
     nullable = {(r.table_name, r.column_name): r.nullable for r in report_rows}
     assert not nullable[("news", "item_date")] and not nullable[("news", "source_id")]
     assert nullable[("news", "categ_id")] and not nullable[("authors", "author_id")]
-    again = maintenance.create_tables(spark, location).collect()
+    again = maintenance.create_tables(spark, location, location).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, report_rows))
 
 
