@@ -37,6 +37,8 @@ LENGTH, SEED = 50, 20
 #: Strings per snippet at most; a snippet is then no longer than ``MOST`` + ``LENGTH`` - 1.
 MOST = 63
 PACK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
+#: Strings hashed at a time, few enough for the processor's cache.
+HASHED = 1 << 14
 LAST = np.iinfo(np.int64).max
 _P = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,15 +69,20 @@ class Pack:
 
     def __init__(self, sizes: np.ndarray, data: bytes, n_buckets: int):
         self.data, self.ends = data, np.cumsum(sizes)
-        keys = smallest_hashes(np.frombuffer(data, np.uint8))
-        doc = np.repeat(np.arange(len(sizes)), sizes)[:len(keys)]
-        at = np.flatnonzero(np.arange(len(keys)) + LENGTH <= self.ends[doc])
-        new = np.r_[True, (np.diff(at) != 1) | (keys[at[1:]] != keys[at[:-1]])] if len(at) else np.zeros(0, bool)
-        begun = np.flatnonzero(new)
-        place = np.arange(len(at)) - np.repeat(begun, np.diff(np.r_[begun, len(at)]))
-        first = np.flatnonzero(place % MOST == 0)
-        self.start, self.count = at[first], np.diff(np.r_[first, len(at)])
-        self.doc, key = doc[self.start], keys[self.start]
+        text = np.frombuffer(data, np.uint8)
+        keys = np.concatenate([smallest_hashes(text[i:i + HASHED + LENGTH - 1]) for i in range(0, max(1, len(text)), HASHED)])
+        stops, new = self.ends - LENGTH + 1, np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        bounds = np.r_[self.ends - sizes, stops][np.tile(sizes >= LENGTH, 2)]
+        new[bounds[bounds < len(keys)]] = True
+        cuts = np.flatnonzero(new)
+        doc = np.searchsorted(self.ends, cuts, "right")
+        inside = np.flatnonzero(cuts < np.r_[stops, 0][doc])
+        start, size = cuts[inside], np.diff(np.r_[cuts, len(keys)])[inside]
+        pieces = -(-size // MOST)
+        skipped = MOST * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        self.start, self.count = np.repeat(start, pieces) + skipped, np.minimum(np.repeat(size, pieces) - skipped, MOST)
+        self.doc, key = np.repeat(doc[inside], pieces), keys[self.start]
         self.code = ((key % np.uint64(n_buckets)) << np.uint64(32)) | ((key // np.uint64(n_buckets)) & np.uint64(0xFFFFFFFF))
 
     def hashes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +120,14 @@ class RunIndex:
             rank = rank * 257 + np.where(left >= i, np.r_[text[i:], np.zeros(i, np.int64)], 0)
         ranks = {}
         while True:
-            order = np.argsort(rank, kind="stable")
+            order = np.argsort(rank)
             rank[order] = np.cumsum(np.r_[1, np.diff(rank[order]) != 0])
             ranks[width] = rank
             if width >= MOST + LENGTH - 1:
                 break
             rank = rank * (len(text) + 1) + np.where(left >= width, np.r_[rank[width:], np.zeros(min(width, len(rank)), np.int64)][:len(rank)], 0)
             width *= 2
+        order = np.argsort(rank * len(text) + np.arange(len(text)))
         before = np.r_[text[-1], text[:-1]][order]
         self.run_start = np.flatnonzero(np.r_[True, np.diff(before) != 0])
         size = np.diff(np.r_[self.run_start, len(before)])
@@ -253,21 +261,21 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 pack, ids = load(row), np.asarray(row.ids)
-                change = np.zeros(len(pack.data) + 1, np.int64)
+                change = np.zeros(len(pack.data) + 1, np.int32)
                 answers = {a["bucket"]: a for a in (row.answers if row.answers is not None else [])}
+                first, bits = np.full(len(pack.start), LAST), np.zeros(len(pack.start), np.int64)
                 for bucket, (_, number, place) in pack.snippets(codes(row.shared)).items():
-                    first = np.frombuffer(answers[bucket]["first"], np.int64)[number]
-                    bits = np.frombuffer(answers[bucket]["earlier"], np.int64)[number]
-                    start, count = pack.start[place], pack.count[place]
-                    whole = ids[pack.doc[place]] > first
-                    np.add.at(change, start[whole], 1)
-                    np.add.at(change, start[whole] + count[whole] + LENGTH - 1, -1)
-                    part = ~whole & (bits != 0)
-                    bits, start, count = bits[part], start[part], count[part]
-                    for i in range(MOST):
-                        at = start[(i < count) & ((bits >> i) & 1 == 1)] + i
-                        change[at] += 1
-                        change[at + LENGTH] -= 1
+                    first[place] = np.frombuffer(answers[bucket]["first"], np.int64)[number]
+                    bits[place] = np.frombuffer(answers[bucket]["earlier"], np.int64)[number]
+                whole = ids[pack.doc] > first
+                change[pack.start[whole]] += 1
+                change[(pack.start + pack.count)[whole] + LENGTH - 1] -= 1
+                part = ~whole & (bits != 0)
+                bits, start, count = bits[part], pack.start[part], pack.count[part]
+                for i in range(MOST):
+                    at = start[(i < count) & ((bits >> i) & 1 == 1)] + i
+                    change[at] += 1
+                    change[at + LENGTH] -= 1
                 gone, out = np.cumsum(change[:-1]) > 0, []
                 data, start = np.frombuffer(pack.data, np.uint8), 0
                 for i, end in zip(ids.tolist(), pack.ends.tolist()):
