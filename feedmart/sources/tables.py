@@ -78,16 +78,24 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return conform(spark.read.parquet(path), schema)
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The version folders of a replaced table, and whether each was written to its end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    found = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("version=")]
+    return {int(p.getName().split("=")[1]): bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))) for p in found}
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    if not path_exists(spark, path):
-        return None
-    newest = spark.read.parquet(path).select(F.max("version")).first()[0]
-    return None if newest is None else int(newest)
+    """The newest finished version; None without any."""
+    return max((v for v, finished in _versions(spark, path).items() if finished), default=None)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    newest = latest_version(spark, path)
-    return 1 if newest is None else newest + 1
+    return max(_versions(spark, path), default=0) + 1
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str) -> int:

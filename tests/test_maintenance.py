@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators import dedup, entries as en, mart, report
 from feedmart.plans import ingest, maintenance
-from feedmart.sources.tables import Tables, table_path
+from feedmart.sources.tables import Store, Tables, latest_version, table_path, write_version
 
 from compare import assert_same, rows_of
 
@@ -60,6 +60,31 @@ def test_maintain_then_read_returns_what_was_written(spark):
     assert stored.columns == mart.wide_columns(keys)
 
 
+def test_one_store_lives_through_load_maintenance_and_read(spark):
+    out, folder = tempfile.mkdtemp(prefix="feedmart-cycle-"), _folder("sf0.001")
+    before = maintenance.maintain_mart(spark, folder, AS_OF, out).agg(F.sum("total_count")).first()[0]
+    loaded = ingest.load_entries(spark, folder, out)
+    assert loaded.count() > 0
+    store = Store(spark, folder, out)
+    grown = maintenance.maintain_mart(spark, folder, AS_OF, out)
+    assert grown.agg(F.sum("total_count")).first()[0] > before
+    assert_same(rows_of(grown), rows_of(report.category_summary(
+        dedup.deduplicate_news(store.news()), store.categories(), Tables(spark, folder).category_groups, store.sources(), AS_OF)))
+    columns = maintenance.summary_columns(spark, out, None)
+    assert not mart.needs_rebuild(columns, store.sources()).first().rebuild
+    assert_same(rows_of(maintenance.maintain_mart(spark, folder, AS_OF, out)), rows_of(grown))
+    os.mkdir(table_path(out, "categories_summary") + "/version=9")  # as left by a stopped writer
+    assert_same(rows_of(maintenance.read_mart(spark, folder, out=out)), rows_of(grown))
+    assert latest_version(spark, table_path(out, "categories_summary")) == 3
+
+
+def test_empty_summary_can_be_written_again(spark):
+    out = tempfile.mkdtemp(prefix="feedmart-empty-")
+    empty = spark.createDataFrame([], "categ_name string")
+    path = table_path(out, "categories_summary")
+    assert [write_version(spark, empty, path) for _ in range(2)] == [1, 2]
+
+
 def test_source_columns_are_distinct(spark):
     cols = report.source_columns(Tables(spark, _folder()).sources).collect()
     names = [c.column_name for c in cols]
