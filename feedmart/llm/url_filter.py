@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 from feedmart.llm.common import materialised
 
+#: Keys that one task tests; the sets shrink from level to level, and their tasks with them.
+KEYS_PER_TASK = 10_000
+
 
 class Filter(NamedTuple):
     n_bits: int
@@ -82,7 +85,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         rate = min(0.5, n_inside * math.sqrt(0.5) / max(1, n_outside)) if not levels else 0.5
         level = _fit_filter(inside, n_inside, max(rate, 1e-12), len(levels))
         levels.append(level)
-        mistaken = materialised(outside.filter(_tester(level)("h1", "h2")))
+        tested = outside.coalesce(n_outside // KEYS_PER_TASK + 1)
+        mistaken = materialised(tested.filter(_tester(level)("h1", "h2")))
         inside, n_inside, outside, n_outside = mistaken, mistaken.count(), inside, n_inside
     return Cascade(levels)
 
@@ -150,10 +154,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFram
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     keyed = urls.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths))
     universe = materialised(keyed.select(F.explode("keys").alias("key")).distinct().select(*_hashes(F.col("key"))))
-    named = spark.createDataFrame([(k, v) for k, v in rules.items()], "key string, action string")
+    named = spark.createDataFrame([(k,) for k in rules], "key string")
     in_rules = build_cascade(named.select(*_hashes(F.col("key"))), universe)
-    to_block = build_cascade(named.filter("action = 'block'").select(*_hashes(F.col("key"))),
-                             named.select(*_hashes(F.col("key"))))
     in_hosts = build_cascade(blocked_hosts.select(*_hashes(F.col("host"))), universe)
 
     hashed = keyed.select("page_id", "host", "path", "keys",
@@ -162,9 +164,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFram
     placed = hashed.select("page_id", "host", "path",
                            F.get("keys", _first_listed(in_rules)("h1", "h2") - 1).alias("rule"),
                            _first_listed(in_hosts)("h1", "h2").alias("listed"))
-    of_rule = F.array(F.xxhash64("rule")), F.array(F.xxhash64("rule", F.lit(1)))
-    blocked = F.when(F.col("rule").isNotNull(), _first_listed(to_block)(*of_rule) > 0).otherwise(F.col("listed") > 0)
-    return placed.select("page_id", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"))
+    actions = F.create_map(*[F.lit(x) for rule in rules.items() for x in rule]).cast("map<string,string>")
+    otherwise = F.when(F.col("listed") > 0, "block").otherwise("allow")
+    return placed.select("page_id", "host", "path", "rule", F.coalesce(F.try_element_at(actions, F.col("rule")), otherwise).alias("verdict"))
 
 
 def suspect_hosts(pages: DataFrame, terms: list[str]) -> DataFrame:
