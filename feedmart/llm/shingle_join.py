@@ -116,8 +116,9 @@ def count_shingles(docs: DataFrame, like: Likeness) -> np.ndarray:
 def signatures(docs: DataFrame, like: Likeness, counts: np.ndarray) -> DataFrame:
     """One row per document: doc_id, row (a hash of id and text), node (a hash of the set),
     n (its size) and the keys of its lists, each with the number of rarer prefix shingles
-    that a set sharing just this key cannot have in common.  A task gives the keys of equal
-    sets once.  The profile counts the set's hashes by parts."""
+    that a set sharing just this key cannot have in common.  The profile counts the set's hashes
+    by parts.  A task gives keys and profile of equal sets once; the other rows have no keys and
+    a null profile."""
     shared, limit = docs.sparkSession.sparkContext.broadcast(counts), like.boundary()
     band = like.least_common(limit)
 
@@ -128,7 +129,7 @@ def signatures(docs: DataFrame, like: Likeness, counts: np.ndarray) -> DataFrame
             for s in shingler.sets(batch["text"].tolist()):
                 n = len(s)
                 node = xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if n else None
-                keys, missing = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                keys, missing, profile = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], None
                 if n > 1 and node not in seen:
                     seen.add(node)
                     spare = n - like.least_common(n)
@@ -140,9 +141,9 @@ def signatures(docs: DataFrame, like: Likeness, counts: np.ndarray) -> DataFrame
                     if n >= band:
                         keys.append(first[:spare + 1])
                         missing.append(np.arange(spare + 1))
-                profile = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=PROFILE).astype(np.uint32)
-                out.append((node, n, np.concatenate(keys).view(np.int64), np.concatenate(missing).astype(np.int32),
-                            profile.astype(np.uint16).tobytes() if n < 1 << 16 else profile.tobytes()))
+                    parts = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=PROFILE)
+                    profile = parts.astype(np.uint16 if n < 1 << 16 else np.uint32).tobytes()
+                out.append((node, n, np.concatenate(keys).view(np.int64), np.concatenate(missing).astype(np.int32), profile))
             node, n, keys, missing, profiles = zip(*out) if out else ((), (), (), (), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], "node": pd.array(node, "Int64"),
                                 "n": n, "keys": keys, "missing": missing, "profile": profiles})
@@ -173,7 +174,8 @@ def linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, like: Likeness)
 
     Two sets have at most as much in common as their profiles, summed over the smaller count of
     each part, so most pairs are refused by their profiles.  Only the texts of the others are
-    read again and moved, one document for each distinct set."""
+    read again and moved, one document for each distinct set.  Rows without a profile repeat a
+    set of their task and are left out, so a large group of copies never meets in one task."""
     def size(profile: bytes) -> np.ndarray:
         return np.frombuffer(profile, np.uint16 if len(profile) == 2 * PROFILE else np.uint32).astype(np.int64)
 
@@ -183,14 +185,15 @@ def linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, like: Likeness)
             return np.minimum(a, b).sum() * (like.num + like.den) >= like.num * (a.sum() + b.sum())
         return pd.Series([test(size(a), size(b)) for a, b in zip(x, y)], dtype=bool)
 
+    first = signed.filter("profile is not null").select("node", "row", "profile")
     pairs = materialised(pairs.distinct())
     named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    profiles = materialised(signed.select("node", "profile").join(named, "node").dropDuplicates(["node"]))
+    profiles = materialised(first.select("node", "profile").join(named, "node").dropDuplicates(["node"]))
     pairs = materialised(pairs.join(profiles.select(F.col("node").alias("a"), F.col("profile").alias("profile_a")), "a")
                          .join(profiles.select(F.col("node").alias("b"), F.col("profile").alias("profile_b")), "b")
                          .filter(possible("profile_a", "profile_b")).select("a", "b"))
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = materialised(signed.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")))
+    wanted = materialised(first.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")))
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, seen = Shingler(like.words), set()
