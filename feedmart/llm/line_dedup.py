@@ -5,9 +5,11 @@ sketch of sites is kept per line hash and merged by aggregation, so the cost doe
 depend on how often a line occurs.  Lines whose estimate lies near the threshold get
 an exact distinct count before any decision.  Everything is a DataFrame expression.
 
-A document made up mostly of widespread lines is a copy of a syndicated text, not a
-page with boilerplate around its own text.  It is left whole, for near-duplicate
-removal to judge.
+The lines of a text that was copied whole stand on many sites too.  They are told from
+boilerplate by what stands around them: pages with the same text besides their shared
+lines count as one page on one site, and more than half of the pages with a line must differ.
+A boilerplate line is cut from every page, even if nothing else is left of it; copied
+texts are left for near-duplicate removal to judge.
 
 Defined results for odd input: a null text stays null; a null site counts as one site;
 blank lines are never removed; lines are compared without the white space around them;
@@ -25,6 +27,12 @@ from feedmart.llm.common import BLANKS, broadcast_if_small, materialised
 LOG_K = 8
 
 
+#: Characters by which the lines around a shared line are compared, so that most edits
+#: of a copied text leave it the same.
+START = 60
+START_BITS = (1 << 40) - 1
+
+
 def _line_hash(line: Column) -> Column:
     """Hash of a line without outer white space; null for a blank line."""
     bare = F.btrim(line, F.lit(BLANKS))
@@ -35,19 +43,48 @@ def _hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n", -1), _line_hash)
 
 
-def widespread_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
-    """Hashes of the lines that stand on at least ``min_sites`` distinct sites."""
-    lines = docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-                        F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line")).filter("line is not null")
+def _page() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _lines(docs: DataFrame, site: str) -> DataFrame:
+    """One row per line that is not blank: page, site, hash, size and hash of its start."""
+    bare = docs.select(_page().alias("page"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+                       F.explode(F.split("text", "\n", -1)).alias("bare")).withColumn("bare", F.btrim("bare", F.lit(BLANKS)))
+    return bare.filter("bare != ''").select("page", "site", F.xxhash64("bare").alias("line"), F.length("bare").alias("size"),
+                                            F.xxhash64(F.left("bare", F.lit(START))).alias("start"))
+
+
+def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes of the lines that stand on ``min_sites`` or more distinct sites."""
     spread = materialised(
         lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG_K)).alias("sketch"))
-        .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
-        .filter(F.col("sites") >= min_sites * (1 - _margin())))
-    near = spread.filter(F.col("sites") <= min_sites * (1 + _margin())).select(F.col("line").alias("near_line"))
-    exact = (lines.join(broadcast_if_small(materialised(near), 16), F.col("line") == F.col("near_line"))
-             .groupBy("line").agg(F.count_distinct("site").alias("sites")).filter(F.col("sites") >= min_sites))
-    sure = spread.filter(F.col("sites") > min_sites * (1 + _margin()))
-    return materialised(sure.select("line").unionByName(exact.select("line")))
+        .select("line", F.hll_sketch_estimate("sketch").alias("sites"),
+                F.lit(min_sites).alias("needed"))
+        .filter(F.col("sites") >= F.col("needed") * (1 - _margin())))
+    near = spread.filter(F.col("sites") <= F.col("needed") * (1 + _margin())).select("line", "needed")
+    exact = (lines.join(broadcast_if_small(materialised(near), 24), "line")
+             .groupBy("line", "needed").agg(F.count_distinct("site").alias("sites")).filter("sites >= needed"))
+    sure = spread.filter(F.col("sites") > F.col("needed") * (1 + _margin()))
+    return materialised(sure.select("line", "needed").unionByName(exact.select("line", "needed")))
+
+
+def widespread_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+    """Hashes of the boilerplate lines: shared by enough sites whose pages differ otherwise."""
+    lines = _lines(docs, site)
+    shared = broadcast_if_small(shared_lines(lines, min_sites), 24)
+    # The longest line that is not shared stands for the page's text: size and hash in one number.
+    ranked = F.shiftleft(F.least("size", F.lit(1 << 22)).cast("long"), 40).bitwiseOR(F.col("start").bitwiseAND(F.lit(START_BITS)))
+    around = (lines.join(shared, "line", "left_anti").groupBy("page").agg(F.max(ranked).alias("longest"))
+              .select("page", F.col("longest").bitwiseAND(F.lit(START_BITS)).alias("around")))
+    # One site stands for each surrounding text, chosen by hash so that the choices spread.
+    texts = (lines.join(shared, "line").select("page", "site", "line", "needed").distinct()
+             .join(around, "page", "left").groupBy("line", "needed", "around")
+             .agg(F.count("*").alias("pages"), F.min(F.struct(F.xxhash64("site", "around"), "site"))["site"].alias("site")))
+    by_site = texts.groupBy("line", "needed", "site").agg(F.count("*").alias("texts"), F.sum("pages").alias("pages"))
+    return materialised(by_site.groupBy("line", "needed")
+                        .agg(F.count("*").alias("sites"), F.sum("texts").alias("texts"), F.sum("pages").alias("pages"))
+                        .filter("sites >= needed and 2 * texts > pages").select("line"))
 
 
 def _margin() -> float:
@@ -55,14 +92,12 @@ def _margin() -> float:
     return 4 * 1.04 / 2 ** (LOG_K / 2)
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10,
-                       most_removed: float = 0.5) -> DataFrame:
-    """``docs`` with the lines that stand on ``min_sites`` or more sites cut out of the
-    text, unless they make up more than ``most_removed`` of its characters.
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+    """``docs`` with the boilerplate lines cut out of the text; a line needs ``min_sites`` sites.
 
     Adds n_lines and n_removed, which replace input columns of these names."""
     common = broadcast_if_small(widespread_lines(docs, site, min_sites), 16)
-    key = F.xxhash64("doc_id", "text")
+    key = _page()
     found = (docs.select(key.alias("key"), F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line"))
              .join(common, "line").groupBy("key").agg(F.collect_set("line").alias("common")))
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("old"), key.alias("key"))
@@ -71,8 +106,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     cut = (packed.join(found, "key", "left")
            .withColumn("kept", F.when(F.col("common").isNotNull(), kept))
            .withColumn("new", F.array_join("kept", "\n"))
-           .withColumn("cut", F.col("kept").isNotNull()
-                       & (F.length("new") >= (1 - most_removed) * F.length("old"))))
+           .withColumn("cut", F.col("kept").isNotNull()))
     n_lines = F.coalesce(F.size(F.split("old", "\n", -1)), F.lit(0))
     return cut.select(
         *[(F.when(F.col("cut"), F.col("new")).otherwise(F.col("old")) if c == "text" else F.col("row")[c]).alias(c)

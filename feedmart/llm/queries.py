@@ -16,7 +16,7 @@ SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
+    """Every document without the boilerplate lines that many sources share."""
     docs = table(spark, folder, "documents")
     return line_dedup.remove_boilerplate(docs).select("doc_id", "source", "text", "n_lines", "n_removed")
 
