@@ -5,6 +5,9 @@ sketch of sites is kept per line hash and merged by aggregation, so the cost doe
 depend on how often a line occurs.  Lines whose estimate lies near the threshold get
 an exact distinct count before any decision.  Everything is a DataFrame expression.
 
+Short lines recur by chance, long ones do not: a line needs fewer sites the longer it
+is, and never more than half of all sites (see :func:`sites_needed`).
+
 The lines of a text that was copied whole stand on many sites too.  They are told from
 boilerplate by what stands around them: pages with the same text besides their shared
 lines count as one page on one site, and more than half of the pages with a line must differ.
@@ -27,6 +30,10 @@ from feedmart.llm.common import BLANKS, broadcast_if_small, materialised
 LOG_K = 8
 
 
+#: A line needs one site less for every so many characters.
+CHARS_PER_SITE = 20
+#: No line is boilerplate on fewer sites than this.
+LEAST_SITES = 3
 #: Characters by which the lines around a shared line are compared, so that most edits
 #: of a copied text leave it the same.
 START = 60
@@ -47,6 +54,13 @@ def _page() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def sites_needed(size: Column, n_sites: int, min_sites: int) -> Column:
+    """Sites that make a line of ``size`` characters boilerplate: ``min_sites``, less for a
+    long line or where half of all ``n_sites`` are fewer, but LEAST_SITES at least."""
+    by_size = F.lit(min_sites) - F.floor(size / CHARS_PER_SITE)
+    return F.greatest(F.lit(min(LEAST_SITES, min_sites)), F.least(by_size, F.lit((n_sites + 1) // 2)))
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """One row per line that is not blank: page, site, hash, size and hash of its start."""
     bare = docs.select(_page().alias("page"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
@@ -55,12 +69,12 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
                                             F.xxhash64(F.left("bare", F.lit(START))).alias("start"))
 
 
-def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines that stand on ``min_sites`` or more distinct sites."""
+def shared_lines(lines: DataFrame, n_sites: int, min_sites: int) -> DataFrame:
+    """Hashes of the lines that stand on as many distinct sites as they need."""
     spread = materialised(
-        lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG_K)).alias("sketch"))
+        lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG_K)).alias("sketch"), F.max("size").alias("size"))
         .select("line", F.hll_sketch_estimate("sketch").alias("sites"),
-                F.lit(min_sites).alias("needed"))
+                sites_needed(F.col("size"), n_sites, min_sites).alias("needed"))
         .filter(F.col("sites") >= F.col("needed") * (1 - _margin())))
     near = spread.filter(F.col("sites") <= F.col("needed") * (1 + _margin())).select("line", "needed")
     exact = (lines.join(broadcast_if_small(materialised(near), 24), "line")
@@ -72,7 +86,8 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def widespread_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     """Hashes of the boilerplate lines: shared by enough sites whose pages differ otherwise."""
     lines = _lines(docs, site)
-    shared = broadcast_if_small(shared_lines(lines, min_sites), 24)
+    n_sites = docs.select(F.coalesce(F.col(site).cast("string"), F.lit(""))).distinct().count()
+    shared = broadcast_if_small(shared_lines(lines, n_sites, min_sites), 24)
     # The longest line that is not shared stands for the page's text: size and hash in one number.
     ranked = F.shiftleft(F.least("size", F.lit(1 << 22)).cast("long"), 40).bitwiseOR(F.col("start").bitwiseAND(F.lit(START_BITS)))
     around = (lines.join(shared, "line", "left_anti").groupBy("page").agg(F.max(ranked).alias("longest"))
@@ -93,7 +108,7 @@ def _margin() -> float:
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """``docs`` with the boilerplate lines cut out of the text; a line needs ``min_sites`` sites.
+    """``docs`` with the boilerplate lines cut out of the text; ``min_sites`` is what a short line needs.
 
     Adds n_lines and n_removed, which replace input columns of these names."""
     common = broadcast_if_small(widespread_lines(docs, site, min_sites), 16)
