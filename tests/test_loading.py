@@ -134,11 +134,14 @@ def test_modes_keep_later_entries_and_skip_the_carry(spark):
     assert got == [("a0", 1), ("a1", None), ("a4", 3)]
 
 
-def test_sequential_scan_fallback_gives_the_same_load(spark, monkeypatch):
-    import feedmart.operators.loading as loading
-    monkeypatch.setattr(loading, "MARK_ROUNDS", 0)
-    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    _check(spark, t.feed_entries, t.news, t.sources, t.categories)
+def test_marks_that_settle_slowly_are_followed_to_the_end(spark):
+    # Made-up polls of one source: each is cut at its first entry exactly if the one before it was not,
+    # so every round settles the mark of one more poll.
+    from feedmart.operators.loading import parallel_cut
+    rows = [(k, "u", pos, date, None, False) for k in range(1, 15) for pos, date in enumerate([10 * k - 5, 10 * k + 10])]
+    entries = spark.createDataFrame(rows, "poll_id long, source_url string, pos int, item_date long, mark long, dropped boolean")
+    kept = parallel_cut(entries.coalesce(1), False).collect()
+    assert sorted((r.poll_id, r.pos) for r in kept) == [(k, pos) for k in range(1, 15, 2) for pos in (0, 1)]
 
 
 HOURS = [f"10 Jan 2024 {h:02d}:00 +0000" for h in range(0, 24, 3)] + ["junk", None]
