@@ -4,8 +4,10 @@ tables of a folder.  The operators themselves are in the other modules of this p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmart.llm import decontamination, line_dedup, mixing, quality_rules, repeat_index, secrets, shingle_join, toxicity, url_filter
+from feedmart.llm import (decontamination, line_dedup, main_text, mixing, quality_rules, repeat_index, secrets, shingle_join,
+                          spelling, toxicity, url_filter, whitening)
 from feedmart.llm.common import table
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -60,3 +62,20 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without text that an earlier one has."""
     return repeat_index.remove_repeats(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.extract_main_text(table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents with their commoner spellings.  One run of letters in 97 first
+    loses a letter, so that the corpus holds misspellings whose origin is known."""
+    return spelling.spelling_variants(spelling.word_counts(table(spark, folder, "documents"), slip_one_in=97))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which all of them vary most."""
+    return whitening.whitening_report(table(spark, folder, "embeddings"), most=4)
