@@ -3,18 +3,22 @@
 Each word enters as the sum of what is learned for the word itself and for its groups of
 three characters, so that new spellings of known words are recognised.  Gated recurrent
 units read every window forwards and backwards, attention pools their states, and a
-logistic unit scores the window.  Windows overlap by a quarter and cover the whole text; a
+logistic unit scores the window.  Windows overlap by half and cover the whole text; a
 document's score is that of its most toxic window.
 
-The network is trained here, in numpy, on a bounded sample of labelled documents.  A
-label marks a document, not a place: in every pass over the sample, a toxic document
-teaches through the window that the network currently finds most toxic, a clean one through
-its most toxic and one more, drawn at random.  Once the network has learned from random
-windows, toxic documents in which it finds nothing toxic are left out as mislabelled.
+The network is trained here, in numpy, on a bounded sample of labelled documents, read whole.
+A label marks a document, not a place.  At first a toxic document teaches through the window
+with the most telling word, one that toxic documents of the sample have and clean ones lack.
+Then, in every pass over the sample, it teaches through the window that the network currently
+finds most toxic, and a clean document through its most toxic and one more, drawn at random.
+Toxic documents in which the network by then finds nothing toxic are left out as mislabelled.
+
+Texts are scored in slices of a bounded number of words, so that memory does not depend on how
+long or how many the texts are.
 
 Defined results for odd input: null and blank texts score 0; a null label is no label;
 without toxic or without clean documents in the sample every score is 0; repeated rows
-get equal scores; other columns are carried along and never read.
+get equal scores; very long texts are read whole; other columns are carried along and never read.
 """
 
 from __future__ import annotations
@@ -22,15 +26,16 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.llm.common import materialised
+
 #: Words per window, and from one window's start to the next.
-WINDOW, STEP = 32, 24
+WINDOW, STEP = 32, 16
 UNITS = 6
 WIDTH = 8
 WORD_ROWS, CHAR_ROWS = 1 << 15, 1 << 13
@@ -39,7 +44,10 @@ TABLE_RATE = 3.0
 #: A toxic document needs a window of this score to be learned from after the warm-up.
 TRUSTED = 0.7
 
-_WORDS = re.compile(r"\w+")
+#: Words scored at a time, and characters of a text that are split at a time.
+SLICE, CUT = 1 << 16, 1 << 19
+
+_WORDS, _GAP = re.compile(r"\w+"), re.compile(r"\W")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -140,7 +148,7 @@ class Scorer:
     """Scores texts with a trained network.  What the network computes for a word alone is
     kept per distinct word, so a text costs two look-ups and the recurrent steps."""
 
-    MOST_WORDS = 300_000
+    MOST_WORDS = 200_000
 
     def __init__(self, network: Network):
         self.net = network
@@ -148,65 +156,99 @@ class Scorer:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {"": 0}
-        self.gates = {way: np.zeros((1, 3 * UNITS), np.float32) for way in "fb"}
+        self.gates = {way: np.zeros((1024, 3 * UNITS), np.float32) for way in "fb"}
 
     def learn(self, words: Iterable[str]) -> None:
         """Number new words in the order given."""
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         if not new:
             return
-        vectors = self.net.vectors(new)
+        start, end, vectors = len(self.known), len(self.known) + len(new), self.net.vectors(new)
         for way in "fb":
-            gates = vectors @ self.net.p[f"in_{way}"] + self.net.p[f"off_{way}"]
-            self.gates[way] = np.concatenate([self.gates[way], gates])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-
-    def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all windows (0 fills the last), and the text of each window."""
-        words = [_WORDS.findall((t or "").lower()) for t in texts]
-        if len(self.known) > self.MOST_WORDS:
-            self.forget()
-        self.learn(chain.from_iterable(words))
-        owners, rows = [], []
-        for i, w in enumerate(words):
-            if w:
-                n = max(1, -(-(len(w) - WINDOW) // STEP) + 1)
-                x = np.zeros((n - 1) * STEP + WINDOW, np.int64)
-                x[:len(w)] = np.fromiter(map(self.known.__getitem__, w), np.int64, len(w))
-                rows.append(np.lib.stride_tricks.sliding_window_view(x, WINDOW)[::STEP])
-                owners.append(np.full(n, i))
-        return (np.concatenate(rows), np.concatenate(owners)) if rows else (np.zeros((0, WINDOW), np.int64), np.zeros(0, np.int64))
+            if end > len(self.gates[way]):
+                self.gates[way] = np.resize(self.gates[way], (2 * end, 3 * UNITS))
+            self.gates[way][start:end] = vectors @ self.net.p[f"in_{way}"] + self.net.p[f"off_{way}"]
+        self.known.update(zip(new, range(start, end)))
+
+    def windows(self, words: list[str]) -> np.ndarray:
+        """Word numbers of all windows over ``words``; 0 fills the last."""
+        self.learn(words)
+        x = np.zeros(max(0, -(-(len(words) - WINDOW) // STEP)) * STEP + WINDOW, np.int32)
+        x[:len(words)] = np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
+        return np.lib.stride_tricks.sliding_window_view(x, WINDOW)[::STEP]
 
     def window_scores(self, windows: np.ndarray, at_a_time: int = 2048) -> np.ndarray:
         out = [self.net.score(self.gates["f"][w.T], self.gates["b"][w.T], (w.T > 0).astype(np.float32))
                for w in (windows[i:i + at_a_time] for i in range(0, len(windows), at_a_time))]
         return np.concatenate(out) if out else np.zeros(0, np.float32)
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        windows, owners = self.windows(texts)
-        best = np.zeros(len(texts))
-        np.maximum.at(best, owners, self.window_scores(windows))
-        return best
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        best, rows, owners, n = [], [], [], 0
+
+        def settle() -> None:
+            if rows:
+                np.maximum.at(scores := np.array(best), np.concatenate(owners), self.window_scores(np.concatenate(rows)))
+                best[:] = scores
+            rows.clear()
+            owners.clear()
+            if len(self.known) > self.MOST_WORDS:
+                self.forget()
+
+        for text in texts:
+            best.append(0.0)
+            for words in pieces(text):
+                rows.append(self.windows(words))
+                owners.append(np.full(len(rows[-1]), len(best) - 1))
+                n += len(words)
+                if n >= SLICE:
+                    settle()
+                    n = 0
+        settle()
+        return np.array(best)
+
+
+def pieces(text: str | None) -> Iterator[list[str]]:
+    """The words of a text, a bounded number at a time.  A piece repeats the end of the one before
+    it, so that every run of words that fits into an overlap stands whole in some window."""
+    at, words = 0, []
+    while text and at < len(text):
+        gap = _GAP.search(text, at + CUT)
+        end = gap.start() if gap else len(text)
+        words = words[STEP - WINDOW:] + _WORDS.findall(text[at:end].lower())
+        at = end
+        if words:
+            yield words
+
+
+def telling(docs: list[np.ndarray], labels: np.ndarray, n_words: int) -> np.ndarray:
+    """For each word number, how much likelier it stands in a toxic text than in a clean one, as a
+    logarithm.  ``docs`` holds the word numbers of each text."""
+    share = []
+    for kind in (1, 0):
+        found = np.zeros(n_words)
+        for numbers in (d for d, k in zip(docs, labels) if k == kind):
+            found[np.unique(numbers)] += 1
+        share.append((found + 0.5) / ((labels == kind).sum() + 1))
+    return np.log(share[0]) - np.log(share[1])
 
 
 def train(texts: list[str | None], labels: np.ndarray, warm_steps: int = 240, passes: int = 5, batch: int = 64, rate: float = 0.01,
-          per_text: int = 12, seed: int = 5) -> Network | None:
-    """Train on documents labelled 1 (toxic) or 0; None without both kinds.  At most
-    ``per_text`` windows of each are used, drawn at random.  ``warm_steps`` batches of random
-    windows, a quarter of them from toxic documents, come before the ``passes``.  Dense parameters move by Adam,
-    table rows by plain gradient steps, so that a word seen once teaches little."""
+          seed: int = 5) -> Network | None:
+    """Train on documents labelled 1 (toxic) or 0; None without both kinds.  ``warm_steps``
+    batches, a quarter of them windows of toxic documents, come before the ``passes``.  Dense
+    parameters move by Adam, table rows by plain gradient steps, so that a word seen once
+    teaches little."""
     reader = Scorer(Network(seed))
-    windows, owners = reader.windows(texts)
-    if len(set(labels[owners])) < 2:
+    each = [np.concatenate([reader.windows(words) for words in pieces(text)] or [np.zeros((0, WINDOW), np.int32)]) for text in texts]
+    labels, each = labels[[len(w) > 0 for w in each]], [w for w in each if len(w)]
+    if len(set(labels)) < 2:
         return None
     net, random = reader.net, np.random.default_rng(seed)
-    order = np.lexsort((random.random(len(owners)), owners))
-    place = np.arange(len(order)) - np.searchsorted(owners, owners)
-    windows, owners = windows[order[place < per_text]], owners[order[place < per_text]]
-    used, windows = np.unique(windows, return_inverse=True)
-    windows = windows.reshape(-1, WINDOW) + (used[0] > 0)
-    spelled = list(reader.known)
-    words = [spelled[k] for k in used if k > 0]
+    words = list(reader.known)[1:]
+    weight = telling(each, labels, len(reader.known))
+    weight[0] = -np.inf
+    windows, owners = np.concatenate(each), np.repeat(np.arange(len(each)), [len(w) for w in each])
+    most_telling = np.lexsort((weight[windows].max(1), owners))
     rows, triples, starts = word_inputs(words)
     ends = np.r_[starts[1:], len(triples)]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items() if k not in ("word", "char")}
@@ -217,8 +259,8 @@ def train(texts: list[str | None], labels: np.ndarray, warm_steps: int = 240, pa
     for turn in range(passes + 1):
         drawn = first + random.integers(0, count)
         if turn == 0:
-            both = [random.choice(np.flatnonzero(kind == k), warm_steps * batch * part // 4) for k, part in ((0, 3), (1, 1))]
-            drawn = np.concatenate([first[k] + random.integers(0, count[k]) for k in both])
+            clean, toxic = (random.choice(np.flatnonzero(kind == k), warm_steps * batch * part // 4) for k, part in ((0, 3), (1, 1)))
+            drawn = np.r_[first[clean] + random.integers(0, count[clean]), most_telling[first[toxic] + count[toxic] - 1]]
         else:
             reader.forget()
             reader.learn(words)
@@ -254,9 +296,10 @@ def train(texts: list[str | None], labels: np.ndarray, warm_steps: int = 240, pa
     return net
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, n_toxic: int, n_clean: int) -> tuple[list[str], np.ndarray]:
-    """At most so many labelled documents of each kind, taken in the order of a hash of
-    their ids: (texts, labels).  Rows held out for testing, those whose crc32 of the id as
+def labelled_sample(docs: DataFrame, labels: DataFrame, n_toxic: int, n_clean: int,
+                    most_chars: int = 1 << 23) -> tuple[list[str], np.ndarray]:
+    """At most so many labelled documents of each kind, and of each kind at most ``most_chars``
+    characters, taken whole in the order of a hash of their ids: (texts, labels).  Rows held out for testing, those whose crc32 of the id as
     text leaves remainder 1 by 3, are never learned from."""
     usable = (labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
               .dropDuplicates(["doc_id"]))
@@ -264,7 +307,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, n_toxic: int, n_clean: i
     for kind, n in ((1, n_toxic), (0, n_clean)):
         part = usable.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas()
+    texts = materialised(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    rows = (texts.withColumn("chars", F.sum(F.coalesce(F.length("text"), F.lit(0))).over(so_far))
+            .filter(F.col("chars") <= most_chars).select("text", "toxic").toPandas())
     rows = rows.sort_values(["toxic", "text"], na_position="first")
     return rows["text"].tolist(), rows["toxic"].to_numpy(np.int64)
 
@@ -304,5 +350,4 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the documents scored ``threshold`` or more."""
-    packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return packed.filter(toxicity(docs, labels) < threshold).select("row.*")
+    return docs.filter(toxicity(docs, labels) < threshold)
