@@ -32,6 +32,22 @@ def daily_source_counts(news: DataFrame, categories: DataFrame, groups: DataFram
             .groupBy(LABEL, "source_id", "day").agg(F.count("*").alias("count")))
 
 
+def article_counts(news: DataFrame) -> DataFrame:
+    """Articles per category id, source and day: what the report needs of articles that no longer
+    change, whatever labels their categories get later."""
+    return (news.groupBy("categ_id", "source_id", F.to_date("item_date").alias("day"))
+            .agg(F.count("*").alias("n")))
+
+
+def cube_of_counts(counts: DataFrame, recent: DataFrame, categories: DataFrame, groups: DataFrame) -> DataFrame:
+    """The (label, day, source) cube from stored ``article_counts`` and the ``recent`` articles."""
+    both = (counts.select("categ_id", "source_id", "day", "n", F.lit(0).cast("long").alias("n24"))
+            .unionByName(article_counts(recent).select("categ_id", "source_id", "day", F.lit(0).cast("long").alias("n"),
+                                                       F.col("n").alias("n24"))))
+    return (attach_labels(both, categories, groups).groupBy(F.col("label").alias(LABEL), "day", "source_id")
+            .agg(F.sum("n").alias("n"), F.sum("n24").alias("n24")))
+
+
 def _cube(news, categories, groups, as_of) -> DataFrame:
     """Counts per (label, day, source): all articles and the recent ones."""
     return summary_cube(labelled(news, categories, groups), as_of)
@@ -100,15 +116,17 @@ def peak_rows(news, categories, groups) -> DataFrame:
 def source_keys(sources: DataFrame) -> DataFrame:
     """Safe, unique summary key per source: the lower-cased name with characters
     outside a-z, 0-9, _ replaced by _, plus ``_<source_id>`` when that is empty,
-    comes from a NULL name, or is shared by another source."""
+    comes from a NULL name, or is shared by another source.  A name that equals a key made
+    this way gets its id appended too."""
     base = column_base(F.col("source_name"))
+    numbered = F.concat(F.coalesce(F.col("_base"), F.lit("")), F.lit("_"), F.col("source_id").cast("string"))
     shared = F.count("*").over(Window.partitionBy("_base")) > 1
+    met = F.count("*").over(Window.partitionBy("column_name")) > 1
     return (sources.select("source_id", "source_name", base.alias("_base"))
-            .withColumn("column_name",
-                        F.when(F.col("source_name").isNull() | (F.col("_base") == "") | shared,
-                               F.concat(F.coalesce(F.col("_base"), F.lit("")), F.lit("_"),
-                                        F.col("source_id").cast("string")))
+            .withColumn("column_name", F.when(F.col("source_name").isNull() | (F.col("_base") == "") | shared, numbered)
                         .otherwise(F.col("_base")))
+            .withColumn("column_name", F.when(met & (F.col("column_name") == F.col("_base")), numbered)
+                        .otherwise(F.col("column_name")))
             .select("source_id", "column_name"))
 
 
@@ -139,10 +157,12 @@ def _per_source_counts(cube: DataFrame, keys: list[tuple[int, str]]) -> DataFram
     else:
         key = F.lit(None).cast("string")
     per_pair = (cube.groupBy(LABEL, "source_id").agg(F.sum("n").alias("n"), F.sum("n24").alias("n24"))
-                .withColumn("key", key).where(F.col("key").isNotNull()))
+                .withColumn("key", key))
+    # A filter on the key would be pushed into the scan, and the cube computed a second time.
+    known = F.col("key").isNotNull()
     return per_pair.groupBy(LABEL).agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "n"))).alias("_src"),
-        F.map_from_entries(F.collect_list(F.struct("key", "n24"))).alias("_src24"))
+        F.map_from_entries(F.collect_list(F.when(known, F.struct("key", "n")))).alias("_src"),
+        F.map_from_entries(F.collect_list(F.when(known, F.struct("key", "n24")))).alias("_src24"))
 
 
 def _sql_text(value: str) -> str:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators import dedup, entries as en
-from feedmart.session import new_run_dir
+from feedmart.operators import dedup, entries as en, report
+from feedmart.operators.loading import load_runs
+from feedmart.session import checkpoint_dir, new_run_dir
+from feedmart.sources import feeds as fd
+from feedmart.sources.store import Store
 from feedmart.sources.tables import Tables, read_table, table_path, write_new
 
 
@@ -80,45 +83,66 @@ def incremental_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.drop_repeats(dated, en.ENTRY_KEY, t.news).select(*en.ENTRY_KEY, "link", "item_date")
 
 
-def apply_batch(store, entries: DataFrame, fetched_urls: DataFrame, batch_id: int,
-                broken: DataFrame | None = None) -> bool:
-    """Load one batch of runs into ``store`` (a :class:`~feedmart.sources.tables.Store`).
-    Returns False, changing nothing, when the batch had been loaded before."""
-    from feedmart.operators.loading import load_runs
-    if store.has_batch(batch_id):
-        return False
-    entries = entries.checkpoint()
-    result = load_runs(entries, store.news(), store.sources(), store.categories(), fetched_urls)
-    tables = {"sources": result["sources"], "categories": result["categories"],
-              "rejected_entries": result["rejected"], "fetches": fetched_urls.distinct(),
-              "news": result["news"]}
+def apply_batch(store: Store, entries: DataFrame, fetched_urls: DataFrame, broken: DataFrame | None = None,
+                since: int | None = None, load: dict | None = None) -> None:
+    """Load one batch of runs into ``store`` with a single commit, on top of what it held after
+    commit ``since`` (by default, what it holds).  With ``load`` the batch can be taken back later,
+    for which its entries are kept."""
+    held = store if since is None else Store(store.spark, store.base.folder, store.out, since)
+    entries, fetched = entries.checkpoint(), fetched_urls.distinct()
+    marks = held.read("marks") if held.parts("marks") else None
+    result = load_runs(entries, held.news(), held.sources(), held.categories(), fetched, marks=marks, news_on=held.news)
+    tables = {name: result[name] for name in ("news", "sources", "categories", "marks")}
+    tables |= {"rejected_entries": result["rejected"], "fetches": fetched, "daily": report.article_counts(result["news"])}
     if broken is not None:
         tables["broken_feeds"] = broken
-    return store.land(batch_id, tables)
+    if load is not None:
+        tables["entries"] = entries
+    store.commit(tables, since=since, load=load)
 
 
-def ingest_bodies(store, bodies: DataFrame, batch_id: int) -> bool:
-    """Parse landed fetches and load them as one batch."""
-    from feedmart.session import checkpoint_dir
-    from feedmart.sources import feeds as fd
-    checkpoint_dir(bodies.sparkSession)
-    docs = fd.parse_documents(fd.distinct_fetches(bodies)).checkpoint()
-    return apply_batch(store, fd.entries_of(docs).drop("categories"), docs.select("poll_id", "source_url"),
-                       batch_id, fd.broken_of(docs))
+def unapplied(store: Store, runs: DataFrame) -> DataFrame:
+    """The rows of fetches that the store has not applied yet."""
+    return runs.join(store.applied_fetches(), ["poll_id", "source_url"], "left_anti")
 
 
-def ingest_new_bodies(store, bodies: DataFrame) -> bool:
-    """Load the fetches of ``bodies`` that the store has not applied yet, however old
+def ingest_new_bodies(store: Store, bodies: DataFrame) -> bool:
+    """Parse and load the fetches of ``bodies`` that the store has not applied yet, however old
     their polls are.  False when there are none."""
-    fresh = bodies.join(store.applied_fetches(), ["poll_id", "source_url"], "left_anti")
-    return not fresh.isEmpty() and ingest_bodies(store, fresh, store.next_batch())
+    checkpoint_dir(bodies.sparkSession)
+    docs = fd.parse_documents(fd.distinct_fetches(unapplied(store, bodies))).checkpoint()
+    if docs.isEmpty():
+        return False
+    apply_batch(store, fd.entries_of(docs).drop("categories"), docs.select("poll_id", "source_url"), fd.broken_of(docs))
+    return True
+
+
+def ingest_in_order(store: Store, bodies: DataFrame) -> None:
+    """Load fetches as they arrive, with the result of loading all of them in the order of their
+    polls.  A poll no newer than those loaded before takes their loads back and joins them, as
+    long as nothing but such loads was committed since; else it is applied on top."""
+    checkpoint_dir(bodies.sparkSession)
+    docs = fd.parse_documents(fd.distinct_fetches(unapplied(store, bodies))).checkpoint()
+    first, last = docs.agg(F.min("poll_id"), F.max("poll_id")).first()
+    if first is None:
+        return
+    entries, fetched, broken = fd.entries_of(docs).drop("categories"), docs.select("poll_id", "source_url"), fd.broken_of(docs)
+    since = next((load["since"] for load in store.state()["loads"] if load["last_poll"] >= first), None)
+    if since is not None:
+        def taken_back(name: str, like: DataFrame) -> DataFrame:
+            kept = {folder for folder, _ in store.state(since)["tables"].get(name, [])}
+            folders = [f"{store.out}/{folder}" for folder, _ in store.parts(name) if folder not in kept]
+            return like.unionByName(store.spark.read.parquet(*folders).select(*like.columns))
+        entries, fetched, broken = taken_back("entries", entries), taken_back("fetches", fetched), taken_back("broken_feeds", broken)
+        last = fetched.agg(F.max("poll_id")).first()[0]
+    apply_batch(store, entries, fetched, broken, since,
+                {"since": store.last() if since is None else since, "last_poll": last})
 
 
 def ingest_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the folder's landed fetches into a store started from its tables;
     returns the appended article rows.  Each fetch is applied once: loading the same
     landing again adds nothing, and fetches landed later are loaded by the next run."""
-    from feedmart.sources.tables import Store
     store = Store(spark, folder, out or new_run_dir(spark, "ingest_batch"))
     ingest_new_bodies(store, Tables(spark, folder).feed_bodies)
     return store.appended_news()
@@ -126,9 +150,8 @@ def ingest_batch(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def load_entries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the folder's already-parsed entries run by run; returns the appended rows."""
-    from feedmart.sources.tables import Store
     store = Store(spark, folder, out or new_run_dir(spark, "load_entries"))
-    entries = Tables(spark, folder).feed_entries.join(store.applied_fetches(), ["poll_id", "source_url"], "left_anti")
+    entries = unapplied(store, Tables(spark, folder).feed_entries)
     if not entries.isEmpty():
-        apply_batch(store, entries, entries.select("poll_id", "source_url"), store.next_batch())
+        apply_batch(store, entries, entries.select("poll_id", "source_url"))
     return store.appended_news()

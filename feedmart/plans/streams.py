@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.plans.ingest import ingest_in_order
 from feedmart.plans.reports import report_time
 from feedmart.session import new_run_dir
+from feedmart.sources.store import Store
 from feedmart.streaming import jobs
 
 
@@ -40,40 +42,20 @@ def stream_category_summary(spark: SparkSession, folder: str, as_of=None, out: s
                                         out or new_run_dir(spark, "stream_category_summary"))
 
 
-def _loader(store):
-    """The micro-batch step of a feed stream: drop fetches already applied (a
-    fetch landed twice counts once), then load the rest as the batch with the
-    micro-batch id, unless that batch landed before (a replay)."""
-    from feedmart.plans.ingest import ingest_bodies
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(batch_id):
-            return
-        fresh = batch.dropDuplicates(["poll_id", "source_url"]).join(
-            store.applied_fetches(), ["poll_id", "source_url"], "left_anti").checkpoint()
-        ingest_bodies(store, fresh, batch_id)
-
-    return apply
-
-
 def ingest_stream(spark: SparkSession, folder: str, landing: str | None = None,
                   out: str | None = None) -> DataFrame:
     """Keep loading landed fetches (``feed_bodies`` of ``landing``, default the
     folder itself) into a store started from the folder's tables.
 
-    Every micro-batch first drops fetches already applied (a fetch landed twice
-    counts once), then loads the rest as one batch keyed by the micro-batch id:
-    polls in order, marks advancing between them.  A replayed micro-batch finds
-    its batch landed and adds nothing.  Returns every appended article row.
+    The order of arrival makes no difference: a poll that arrives late, or in several
+    files, takes its place among those loaded before.  Fetches already applied are
+    passed over, so a repeated or replayed micro-batch adds nothing, whatever else was
+    loaded into the store.  Returns every appended article row.
     """
-    from feedmart.sources.tables import Store
     out = out or new_run_dir(spark, "ingest_stream")
     store = Store(spark, folder, out)
-
-    apply = _loader(store)
-
     jobs.run_available(jobs.table_stream(spark, landing or folder, "feed_bodies"),
-                       f"{out}/_checkpoints/ingest", apply)
+                       f"{out}/_checkpoints/ingest", lambda batch, _: ingest_in_order(store, batch))
     return store.appended_news()
 
 
@@ -83,11 +65,8 @@ def start_ingest_stream(spark: SparkSession, folder: str, out: str, landing: str
     landed every ``interval`` until stopped, resuming from its checkpoint in
     ``out``.  Returns the running ``StreamingQuery``; the maintained rows are
     ``Store(spark, folder, out).appended_news()``."""
-    from feedmart.sources.tables import Store
     store = Store(spark, folder, out)
-
-    apply = _loader(store)
-
     return (jobs.table_stream(spark, landing or folder, "feed_bodies").writeStream
-            .foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoints/ingest")
+            .foreachBatch(lambda batch, _: ingest_in_order(store, batch))
+            .option("checkpointLocation", f"{out}/_checkpoints/ingest")
             .trigger(processingTime=interval).start())

@@ -82,7 +82,7 @@ STORE_TABLES = {
 #: Every table a store folder may hold.
 ALL_TABLES = dict(STORE_TABLES, category_mapping=CATEGORY_MAPPING,
                   source_config=SOURCE_CONFIG, mart_columns=MART_COLUMNS,
-                  feed_bodies=FEED_BODIES, feed_entries=FEED_ENTRIES)
+                  feed_bodies=FEED_BODIES, feed_entries=FEED_ENTRIES, late_bodies=FEED_BODIES)
 
 WEEKDAY_COLUMNS = ["mon_count", "tue_count", "wed_count", "thu_count",
                    "fri_count", "sat_count", "sun_count"]

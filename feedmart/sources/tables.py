@@ -1,15 +1,13 @@
 """Reading and writing store tables.
 
 A store is a folder holding one Parquet table per name, ``<folder>/<name>.parquet``.
-Tables a job writes never overwrite anything: an append lands in its own
-``batch_id=<n>`` partition, and a replaced table (the summary) is written as a
-new ``version=<n>`` partition that readers select by its highest number.
+Tables a job writes never overwrite anything: a replaced table (the summary) is written
+as a new ``version=<n>`` partition, of which readers take the newest finished one.  A store
+that grows is kept by :mod:`feedmart.sources.store`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,13 +69,6 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All landed batches of a table, or an empty frame when none landed."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return conform(spark.read.parquet(path), schema)
-
-
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """The version folders of a replaced table, and whether each was written to its end."""
     jvm = spark.sparkContext._jvm
@@ -111,84 +102,3 @@ def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(path)
     return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
-
-
-class Store:
-    """A store made of a read-only base folder plus the batches a loader landed
-    in its own folder ``out``.
-
-    Facts are appended per batch; the automatic dimensions are small and are landed
-    whole per batch, the newest landing being current.  Quarantined rows land per
-    batch as well.  Every attempt at a batch writes to folders of its own, and one
-    commit file, created last, makes all its tables visible at once.  A load stopped
-    at any point therefore leaves nothing that later readers or a restart would see.
-    """
-
-    def __init__(self, spark: SparkSession, base: str, out: str):
-        self.spark = spark
-        self.base = Tables(spark, base)
-        self.out = out.rstrip("/")
-
-    def _landed(self, name: str) -> str:
-        return table_path(self.out, name)
-
-    def commits(self) -> dict[int, str]:
-        """The committed attempt of each batch."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.out}/commits")
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
-        return {int(n.split("_")[0]): n.split("_")[1] for n in reversed(names)}
-
-    def _commit(self, batch_id: int, attempt: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/commits/{int(batch_id)}_{attempt}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(path)
-
-    def has_batch(self, batch_id: int) -> bool:
-        return int(batch_id) in self.commits()
-
-    def next_batch(self) -> int:
-        return max(self.commits(), default=-1) + 1
-
-    def _read(self, name: str, newest: bool = False) -> DataFrame | None:
-        """A table's committed rows, of the newest batch alone if so asked; None without any."""
-        done = sorted(self.commits().items())[-1 if newest else 0:]
-        paths = [f"{self._landed(name)}/batch_id={b}/attempt={a}" for b, a in done]
-        paths = [p for p in paths if path_exists(self.spark, p)]
-        return self.spark.read.option("basePath", self._landed(name)).parquet(*paths) if paths else None
-
-    def applied_fetches(self) -> DataFrame:
-        """(poll_id, source_url) of every fetch already applied."""
-        landed = self._read("fetches")
-        if landed is None:
-            return self.spark.createDataFrame([], "poll_id long, source_url string")
-        return landed.select("poll_id", "source_url")
-
-    def appended_news(self) -> DataFrame:
-        landed = self._read("news")
-        return self.spark.createDataFrame([], schemas.NEWS) if landed is None else conform(landed, schemas.NEWS)
-
-    def news(self) -> DataFrame:
-        return self.base.news.unionByName(self.appended_news())
-
-    def _current(self, name: str) -> DataFrame:
-        landed = self._read(name, newest=True)
-        return getattr(self.base, name) if landed is None else conform(landed, schemas.ALL_TABLES[name])
-
-    def sources(self) -> DataFrame:
-        return self._current("sources")
-
-    def categories(self) -> DataFrame:
-        return self._current("categories")
-
-    def land(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
-        """Write one batch's tables and commit them together.  False when the batch had
-        landed before."""
-        if self.has_batch(batch_id):
-            return False
-        attempt = uuid.uuid4().hex
-        for name, df in tables.items():
-            write_new(df, f"{self._landed(name)}/batch_id={int(batch_id)}/attempt={attempt}")
-        self._commit(batch_id, attempt)
-        return True

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import schemas
-from feedmart.operators import labels as lb
+from feedmart.operators import dedup, labels as lb
 from feedmart.operators import mart, report
+from feedmart.session import checkpoint_dir
 from feedmart.sources import feeds as fd
-from feedmart.sources.tables import (path_exists, read_latest_version, table_path)
+from feedmart.sources.store import Store
+from feedmart.sources.tables import read_latest_version, table_path, write_version
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -39,12 +41,6 @@ def run_available(stream: DataFrame, checkpoint: str, on_batch, output_mode: str
     query.awaitTermination()
 
 
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    target = f"{path}/version={int(batch_id)}"
-    if not path_exists(df.sparkSession, target):
-        df.write.mode("errorifexists").parquet(target)
-
-
 def latest(spark: SparkSession, path: str) -> DataFrame:
     return read_latest_version(spark, path)
 
@@ -60,7 +56,7 @@ def stream_daily_counts(spark: SparkSession, news_folder: str, dims_folder: str,
               .agg(F.count("*").alias("count")))
     path = table_path(out, "daily_counts")
     run_available(counts, f"{out}/_checkpoints/daily_counts",
-                  lambda df, batch_id: _write_version(df, path, batch_id), "complete")
+                  lambda df, _: write_version(spark, df, path), "complete")
     return latest(spark, path)
 
 
@@ -77,8 +73,7 @@ def stream_rolling_24h_counts(spark: SparkSession, news_folder: str, dims_folder
     buckets = report.hour_buckets(labelled)
     path = table_path(out, "rolling_24h_counts")
     run_available(buckets, f"{out}/_checkpoints/rolling_24h_counts",
-                  lambda df, batch_id: _write_version(report.rolling_from_buckets(df, first_hour, last_hour),
-                                                      path, batch_id), "complete")
+                  lambda df, _: write_version(spark, report.rolling_from_buckets(df, first_hour, last_hour), path), "complete")
     return latest(spark, path)
 
 
@@ -87,7 +82,7 @@ def stream_source_marks(spark: SparkSession, news_folder: str, out: str) -> Data
     marks = table_stream(spark, news_folder, "news").groupBy("source_id").agg(F.max("item_date").alias("mark"))
     path = table_path(out, "source_marks")
     run_available(marks, f"{out}/_checkpoints/source_marks",
-                  lambda df, batch_id: _write_version(df, path, batch_id), "complete")
+                  lambda df, _: write_version(spark, df, path), "complete")
     return latest(spark, path)
 
 
@@ -115,7 +110,7 @@ def stream_feed_health(spark: SparkSession, bodies_folder: str, dims_folder: str
         result = df.join(ids, "source_url", "left").select(
             "source_url", "source_id", "fetches", "failed", "broken", "empty", "items",
             "first_fetch", "last_fetch", "last_ok")
-        _write_version(result, path, batch_id)
+        write_version(spark, result, path)
 
     run_available(per_url, f"{out}/_checkpoints/feed_health", write, "complete")
     return latest(spark, path)
@@ -124,35 +119,23 @@ def stream_feed_health(spark: SparkSession, bodies_folder: str, dims_folder: str
 def stream_dedup(spark: SparkSession, news_folder: str, out: str) -> DataFrame:
     """A copy-free article table kept current as rows arrive in any order.
 
-    Each batch lands, per (URL, date) key, its lowest-id row (and every NULL-URL
-    row) as an append-only delta keyed by the batch id.  The table is the lowest
-    id per key over all deltas, so a row beaten later by a lower id is replaced.
+    Copies share their date, so each batch rewrites the days it touches, without copies, and
+    commits them in place of the old ones, together with its own number.  A row beaten later by a
+    lower id is gone from then on, a replayed batch changes nothing, and readers need no dedup.
     """
-    path = table_path(out, "dedup_deltas")
+    store = Store(spark, out, out)
 
-    def write(df, batch_id):
-        target = f"{path}/batch_id={int(batch_id)}"
-        if path_exists(df.sparkSession, target):
+    def upsert(batch: DataFrame, number: int) -> None:
+        if number <= store.state()["batch"]:
             return
-        keyed = (df.where(F.col("item_url").isNotNull()).groupBy("item_url", "item_date")
-                 .agg(F.min(F.struct("item_id", *[c for c in df.columns if c not in ("item_id",)])).alias("r"))
-                 .select("r.*"))
-        delta = keyed.select(*df.columns).unionByName(df.where(F.col("item_url").isNull()))
-        delta.write.mode("errorifexists").parquet(target)
-
-    run_available(table_stream(spark, news_folder, "news"), f"{out}/_checkpoints/dedup", write)
-    return deduplicated_view(spark, path)
-
+        checkpoint_dir(spark)
+        batch = batch.checkpoint()
+        days = [r.day for r in batch.select(F.to_date("item_date").alias("day")).distinct().collect()]
+        both = store.appended_news(days).unionByName(batch)
+        store.commit({"news": dedup.deduplicate_news(both)}, without={"news": store.parts("news", days)}, batch=number)
 
-def deduplicated_view(spark: SparkSession, deltas: str) -> DataFrame:
-    """Current contents of a streamed dedup table: the lowest id per key."""
-    from feedmart.sources.tables import read_batches
-    rows = read_batches(spark, deltas, schemas.NEWS)
-    cols = rows.columns
-    keyed = (rows.where(F.col("item_url").isNotNull()).groupBy("item_url", "item_date")
-             .agg(F.min(F.struct("item_id", *[c for c in cols if c != "item_id"])).alias("r"))
-             .select("r.*").select(*cols))
-    return keyed.unionByName(rows.where(F.col("item_url").isNull()).dropDuplicates(["item_id"]))
+    run_available(table_stream(spark, news_folder, "news"), f"{out}/_checkpoints/dedup", upsert)
+    return store.appended_news()
 
 
 def stream_category_summary(spark: SparkSession, news_folder: str, dims_folder: str, as_of,
@@ -178,7 +161,7 @@ def stream_category_summary(spark: SparkSession, news_folder: str, dims_folder:
 
     def write(df, batch_id):
         summary = report.summary_from_cube(df, keys)
-        _write_version(mart.to_wide(summary, columns), path, batch_id)
+        write_version(spark, mart.to_wide(summary, columns), path)
 
     run_available(cube, f"{out}/_checkpoints/category_summary", write, "complete")
     return mart.from_wide(latest(spark, path))

@@ -177,14 +177,15 @@ def test_late_fetches_load_once_and_unfinished_batches_stay_hidden(spark, tmp_pa
     """A landing that grows without a newer poll is loaded by the next run, and a load
     stopped before its commit leaves nothing behind."""
     from feedmart.plans import ingest
-    from feedmart.sources.tables import Store, read_table
+    from feedmart.sources.store import Store
+    from feedmart.sources.tables import read_table
     folder = data_dir("sf0.001")
     bodies = read_table(spark, folder, "feed_bodies")
     early = bodies.where("pmod(xxhash64(source_url), 2) = 0")
     store = Store(spark, folder, str(tmp_path / "store"))
-    commit, store._commit = store._commit, lambda *a: None
+    commit, store._commit = store._commit, lambda *a: None  # as if stopped just before
     ingest.ingest_new_bodies(store, early)
-    assert store.appended_news().isEmpty() and not store.commits()
+    assert store.appended_news().isEmpty() and not store.last()
     store._commit = commit
     assert ingest.ingest_new_bodies(store, early)
     first = store.appended_news().count()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmart.operators import dedup, entries as en, mart, report
 from feedmart.plans import ingest, maintenance
-from feedmart.sources.tables import Store, Tables, latest_version, table_path, write_version
+from feedmart.sources.store import Store
+from feedmart.sources.tables import Tables, latest_version, table_path, write_version
 
 from compare import assert_same, rows_of
 

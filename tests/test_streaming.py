@@ -109,7 +109,7 @@ def test_ingest_stream_equals_one_batch(spark):
 
 def test_continuous_ingest_stream_loads_and_stops(spark):
     from feedmart.plans.streams import start_ingest_stream
-    from feedmart.sources.tables import Store
+    from feedmart.sources.store import Store
     folder = _folder()
     landing = tempfile.mkdtemp(prefix="feedmart-landing-")
     out = tempfile.mkdtemp(prefix="feedmart-stream-")
