@@ -58,6 +58,12 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return fd.feed_health(t.feed_bodies, t.sources)
 
 
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of failed or broken fetches per URL, over both landings of the folder."""
+    t = Tables(spark, folder)
+    return fd.feed_outages(fd.combine_feeds(t.feed_bodies, t.late_bodies))
+
+
 def project_items(spark: SparkSession, folder: str) -> DataFrame:
     """Landed documents straight to article-shaped rows with a UTC date."""
     entries = fd.parse_feeds(Tables(spark, folder).feed_bodies)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators import dedup, entries as en, report
+from feedmart.operators import dedup, entries as en, loading, report
 from feedmart.operators.loading import load_runs
 from feedmart.session import checkpoint_dir, new_run_dir
 from feedmart.sources import feeds as fd
@@ -155,3 +155,13 @@ def load_entries(spark: SparkSession, folder: str, out: str | None = None) -> Da
     if not entries.isEmpty():
         apply_batch(store, entries, entries.select("poll_id", "source_url"))
     return store.appended_news()
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every fetch of both landings of the folder, loaded together as one batch."""
+    t = Tables(spark, folder)
+    checkpoint_dir(spark)
+    docs = fd.parse_documents(fd.distinct_fetches(fd.combine_feeds(t.feed_bodies, t.late_bodies))).checkpoint()
+    result = load_runs(fd.entries_of(docs).drop("categories").checkpoint(), t.news, t.sources, t.categories,
+                       docs.select("poll_id", "source_url"))
+    return loading.load_report(docs, result)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.operators import dedup, labels, report
+from feedmart.operators import dedup, history, labels, report
 from feedmart.sources.tables import Tables
 
 DEFAULT_AS_OF = "2024-03-25 00:00:00"
@@ -169,3 +169,11 @@ def duplicate_sources(spark, folder) -> DataFrame:
     """Sources registered twice under URLs differing only by case or a trailing slash."""
     t = Tables(spark, folder)
     return labels.duplicate_sources(t.sources, t.news)
+
+
+def article_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.article_versions(Tables(spark, folder).news)
+
+
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    return history.trending_words(Tables(spark, folder).news)
