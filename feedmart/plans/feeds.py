@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from feedmart.functions import dates
 from feedmart.sources import config as cfg
 from feedmart.sources import feeds as fd
 from feedmart.session import new_run_dir
+from feedmart.sources.fetching import FeedSource
 from feedmart.sources.tables import Tables, read_table, table_path, write_new
 
 #: Time at which the configured list is taken for registration.
@@ -74,12 +77,19 @@ def project_items(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("item_date").isNotNull()))
 
 
-def fetch_feeds(spark: SparkSession, folder: str, fetcher=None, parallelism: int = 64) -> DataFrame:
-    """Download every URL of every configured source-list version, one request per
-    (version, URL), on the executors.  ``poll_id`` is the version's config_id."""
-    requests = (cfg.parse_source_list(Tables(spark, folder).source_config)
-                .select(F.col("config_id").alias("poll_id"), "source_url").distinct())
-    return fd.fetch_feeds(requests, fetcher or fd.http_fetcher(), parallelism)
+def fetch_feeds(spark: SparkSession, folder: str, at=None, out: str | None = None,
+                source: type[FeedSource] = FeedSource) -> DataFrame:
+    """Download every URL of the source list in force (now, or at the time ``at``), many at once, and
+    land one row per URL, failures included.  The poll is the five-minute slot of the run."""
+    now = dt.datetime.now(dt.timezone.utc)
+    urls = cfg.list_in_force(Tables(spark, folder).source_config, at or now.strftime("%Y-%m-%d %H:%M:%S"))
+    spark.dataSource.register(source)
+    # The list is a text that a user keeps by hand, so it fits into an option.
+    fetched = (spark.read.format("feeds").option("urls", " ".join(r.source_url for r in urls.orderBy("pos").collect()))
+               .option("poll_id", int(now.timestamp()) // 300).load())
+    out = out or new_run_dir(spark, "fetch_feeds")
+    write_new(fetched, table_path(out, "feed_bodies"))
+    return read_table(spark, out, "feed_bodies")
 
 
 def source_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,14 +48,46 @@ def test_broken_feeds_and_health(spark):
     assert health["u-fail"].last_ok is None and health["u-atom"].last_ok == T
 
 
-def test_fetch_feeds_with_an_injected_fetcher(spark):
-    # Made-up responses: one URL answers, the other fails.
-    def fetcher(url):
-        return ("<rss/>", None) if url.endswith("ok") else (None, "connection refused")
-    requests = spark.createDataFrame([(1, "https://a.example/ok"), (1, "https://b.example/bad")],
-                                     "poll_id long, source_url string")
-    got = {r.source_url: (r.body, r.error) for r in fd.fetch_feeds(requests, fetcher, 2).collect()}
-    assert got == {"https://a.example/ok": ("<rss/>", None), "https://b.example/bad": (None, "connection refused")}
+def test_fetch_feeds_lands_every_url_of_the_list_in_force(spark, tmp_path):
+    """Made-up list and answers: one URL in five does not answer."""
+    from feedmart.plans.feeds import fetch_feeds
+    from feedmart.sources.fetching import FeedSource
+
+    class Answers(FeedSource):
+        @staticmethod
+        def get(url, timeout):
+            if url.endswith("0") or url.endswith("5"):
+                raise TimeoutError(f"no answer in {timeout} s")
+            return f"<rss>{url}</rss>"
+    urls = [f"https://made-up.example/{k}" for k in range(50)]
+    lists = [(1, dt.datetime(2024, 1, 1), "https://old.example/1"), (2, dt.datetime(2024, 1, 2), "\n ".join([*urls, urls[1]])),
+             (3, dt.datetime(2024, 1, 3), " ")]
+    spark.createDataFrame(lists, SOURCE_CONFIG).write.parquet(str(tmp_path / "source_config.parquet"))
+    got = fetch_feeds(spark, str(tmp_path), "2024-01-02 12:00:00", str(tmp_path / "out"), Answers).collect()
+    assert sorted(r.source_url for r in got) == sorted(urls) and len({r.poll_id for r in got}) == 1
+    for r in got:
+        fails = r.source_url[-1] in "05"
+        assert (r.body, r.error) == ((None, "TimeoutError: no answer in 30.0 s") if fails else (f"<rss>{r.source_url}</rss>", None))
+    assert fetch_feeds(spark, str(tmp_path), source=Answers).isEmpty()
+
+
+# Made-up documents, with what a strict reader makes of each.
+FORMS = [("\ufeff" + RSS, "rss"), ("\ufeff\n" + RSS[21:], "rss"), ('<!DOCTYPE rss [<!ENTITY x "a>b">]>' + RSS[21:], "rss"),
+         (RSS + "text", "malformed"), (RSS + RSS[21:], "malformed"), (RSS + "<b/>", "malformed"), (RSS + "<!-- </rss> --> <?p?>\n", "rss"),
+         (RSS.replace("<p>x</p>", "</rss> x"), "rss"), ("<страница><а>x</а></страница>", "not_feed"), ("<страница><а>x</страница>", "malformed"),
+         ("<rss/>", "rss"), ("<a(b></a(b>", "malformed"), ("< rss></rss>", "malformed"), ("", "malformed"), (RSS.replace("&amp;", "&nbsp;"), "malformed")]
+
+
+def test_forms_of_xml_are_judged_as_a_strict_reader_does(spark):
+    bodies = spark.createDataFrame([(k, "u", T, body, None) for k, (body, _) in enumerate(FORMS)], FEED_BODIES)
+    got = {r.poll_id: r.status for r in fd.parse_documents(bodies).collect()}
+    assert [(FORMS[k][0][:60], status) for k, status in sorted(got.items())] == [(body[:60], status) for body, status in FORMS]
+
+
+def test_entities_declared_in_a_document_are_written_out(spark):
+    declared = '<!DOCTYPE rss [<!ENTITY who "Ann"> <!ENTITY dash "&#8211;">]>' + RSS[21:].replace("A &amp; B", "&who; &dash; B")
+    bodies = spark.createDataFrame([(1, "u", T, declared, None)], FEED_BODIES)
+    assert fd.parse_feeds(bodies).orderBy("pos").first().title == " Ann – B "
 
 
 def test_source_list(spark):
