@@ -57,3 +57,23 @@ def trending_words(news: DataFrame, top: int = 10) -> DataFrame:
     return (both.where(F.col("word").isNotNull()).join(totals.where(F.col("_week") > 0), "day").withColumn("_rise", rise)
             .where(F.col("_rise") > 0).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("day", "rank", "word", "count", "week_count"))
+
+
+def volume_anomalies(news: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Days on which a source published far more or fewer articles than on the same weekday of the
+    four weeks before: source_id, day, count and the expected count, their mean.
+
+    Far means by more than three times the root of the expected count, or by more than 3 where less
+    than one article is expected.  Each day's count adds to the expectation of the four days that it
+    bears on, so silent days appear without a calendar.  With S the sum over the four weeks, the
+    comparison is one of whole numbers: (4 count - S)^2 > 36 S."""
+    articles = deduplicate_news(news.select("item_id", "item_url", "item_date", "source_id"))
+    counted = articles.groupBy("source_id", F.to_date("item_date").alias("day")).agg(F.count("*").alias("n"))
+    weeks = F.transform(F.sequence(F.lit(0), F.lit(4)), lambda k: F.struct(
+        F.date_add("day", k * 7).alias("day"), F.when(k == 0, F.col("n")).otherwise(0).alias("n"),
+        F.when(k > 0, F.col("n")).otherwise(0).alias("p")))
+    days = (counted.select("source_id", F.inline(weeks)).where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+            .groupBy("source_id", "day").agg(F.sum("n").alias("count"), F.sum("p").alias("past")))
+    apart = F.abs(4 * F.col("count") - F.col("past")).cast("decimal(18,0)")
+    far = F.when(F.col("past") < 4, apart > 12).otherwise(apart * apart > 36 * F.col("past"))
+    return days.where(far).select("source_id", "day", "count", (F.col("past") / 4).alias("expected"))

@@ -67,6 +67,12 @@ def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     return fd.feed_outages(fd.combine_feeds(t.feed_bodies, t.late_bodies))
 
 
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a feed was renewed entirely between two polls, over both landings of the folder."""
+    t = Tables(spark, folder)
+    return fd.feed_gaps(fd.combine_feeds(t.feed_bodies, t.late_bodies))
+
+
 def project_items(spark: SparkSession, folder: str) -> DataFrame:
     """Landed documents straight to article-shaped rows with a UTC date."""
     entries = fd.parse_feeds(Tables(spark, folder).feed_bodies)

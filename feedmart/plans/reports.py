@@ -8,9 +8,11 @@ loaded history, where the five-minute feed polling takes over.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmart.operators import dedup, history, labels, report
-from feedmart.sources.tables import Tables
+from feedmart.operators import dedup, history, labels, report, search, stories
+from feedmart.session import new_run_dir
+from feedmart.sources.tables import Tables, table_path, write_new
 
 DEFAULT_AS_OF = "2024-03-25 00:00:00"
 #: First whole hour of the hourly rolling counts: one hour into the stored history.
@@ -177,3 +179,39 @@ def article_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_words(spark: SparkSession, folder: str) -> DataFrame:
     return history.trending_words(Tables(spark, folder).news)
+
+
+def volume_anomalies(spark: SparkSession, folder: str, first_day="2024-01-29", last_day="2024-03-24") -> DataFrame:
+    """Unusual days per source; the first day has four whole weeks of stored history before it."""
+    return history.volume_anomalies(Tables(spark, folder).news, first_day, last_day)
+
+
+def story_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return stories.story_groups(Tables(spark, folder).news)
+
+
+def index_words(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the word index of the folder's articles to ``out``: which articles hold a word, in how
+    many it occurs, and the length of every article.  Postings are sorted by word, so that a
+    search skips most of them."""
+    write_new(search.article_words(Tables(spark, folder).news), table_path(out, "article_words"))
+    texts = spark.read.parquet(table_path(out, "article_words"))
+    write_new(search.postings(texts).repartitionByRange("word", "item_id").sortWithinPartitions("word", "item_id"), table_path(out, "postings"))
+    postings = spark.read.parquet(table_path(out, "postings"))
+    write_new(postings.groupBy("word").agg(F.count("*").alias("articles")), table_path(out, "word_frequencies"))
+    write_new(texts.agg(F.count("*").alias("articles"), F.avg(F.size("words")).alias("mean_length")), table_path(out, "index_totals"))
+
+
+def search_index(queries: DataFrame, out: str, top: int = 10) -> DataFrame:
+    """The best articles for each text in ``queries`` (search), from the index in ``out``."""
+    index = {name: queries.sparkSession.read.parquet(table_path(out, name)) for name in ("postings", "word_frequencies", "index_totals")}
+    totals = index["index_totals"].first()
+    return search.search(queries, index["postings"], index["word_frequencies"], totals.articles, totals.mean_length or 1.0, top)
+
+
+def search_news(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Index all articles, then search them for every category name."""
+    out = out or new_run_dir(spark, "word_index")
+    index_words(spark, folder, out)
+    names = Tables(spark, folder).categories.where(F.col("categ_name").isNotNull()).select(F.col("categ_name").alias("search")).distinct()
+    return search_index(names, out)

@@ -43,9 +43,10 @@ def plain_versions(news):
     return rows
 
 
-def plain_words(title):
+def plain_words(title, all_of_them=False):
     marked = [(c, unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd") for c in (title or "").replace("&amp;", "&")]
-    return {"".join(c for c, _ in run).lower() for word, run in groupby(marked, key=lambda m: m[1]) if word}
+    found = ["".join(c for c, _ in run).lower() for word, run in groupby(marked, key=lambda m: m[1]) if word]
+    return found if all_of_them else set(found)
 
 
 def plain_trends(news):
