@@ -115,3 +115,42 @@ def damaged_records(first: DataFrame, second: DataFrame) -> DataFrame:
         F.coalesce("a.archive", "b.archive").alias("archive"), F.coalesce("a.offset", "b.offset").alias("offset"),
         F.col("a.hash").alias("first_hash"), F.col("b.hash").alias("second_hash"),
         F.col("a.size").alias("first_size"), F.col("b.size").alias("second_size"))
+
+
+#: Columns of a stored capture, in the order in which differences are named.
+CAPTURE = ["url", "captured_at", "body", "digest"]
+#: Record numbers per archive, as a power of two, and places between two of them: 64 share a leaf range.
+RECORD_BITS, SPACING_BITS = 22, 10
+
+
+def _captures(replica: DataFrame) -> DataFrame:
+    """One row per record: the digest of every column, null where the column is, and whether the body
+    matches its stored digest.  Of rows that repeat a record number the least counts."""
+    digests = [F.sha2(F.col(c).cast("string"), 256).alias(c) for c in CAPTURE]
+    intact = F.coalesce(F.sha2("body", 256) == F.col("digest"), F.lit(False)).alias("intact")
+    return materialised(replica.select("record_id", F.struct(*digests, intact).alias("capture"))
+                        .groupBy("record_id").agg(F.min("capture").alias("capture")))
+
+
+def differing_captures(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Records on which two replicas of captures (record_id, url, captured_at, body, digest) differ.
+
+    Returns record_id, status (only_a, only_b or changed), the names of the differing columns, and
+    for each replica whether its body still matches its digest.  Bodies are read once, to be hashed;
+    the trees lead to the differing records, and only these are compared column by column."""
+    replicas = [_captures(r) for r in (first, second)]
+    in_archive = (1 << RECORD_BITS) - 1
+
+    def records(captures: DataFrame) -> DataFrame:
+        columns = [F.coalesce(F.col(f"capture.{c}"), F.lit("-")) for c in CAPTURE]
+        return captures.select(F.shiftright("record_id", RECORD_BITS).alias("archive"),
+                               F.shiftleft(F.col("record_id").bitwiseAND(in_archive), SPACING_BITS).alias("offset"),
+                               F.concat_ws(",", *columns).cast("binary").alias("record"))
+    damaged = damaged_records(*map(records, replicas))
+    found = materialised(damaged.select(F.shiftleft("archive", RECORD_BITS).bitwiseOR(F.shiftright("offset", SPACING_BITS)).alias("record_id")))
+    a, b = (r.withColumnRenamed("capture", name) for r, name in zip(replicas, "ab"))
+    changed = F.filter(F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), c) for c in CAPTURE]), lambda c: c.isNotNull())
+    status = F.when(F.col("b").isNull(), "only_a").when(F.col("a").isNull(), "only_b").otherwise("changed")
+    return (found.join(a, "record_id", "left").join(b, "record_id", "left").withColumn("status", status)
+            .select("record_id", "status", F.when(F.col("status") == "changed", changed).alias("fields"),
+                    F.col("a.intact").alias("a_intact"), F.col("b.intact").alias("b_intact")))

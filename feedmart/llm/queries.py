@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import (decontamination, line_dedup, main_text, mixing, quality_rules, repeat_index, secrets, shingle_join,
+from feedmart.llm import (decontamination, fixity, line_dedup, main_text, mixing, quality_rules, repeat_index, secrets, shingle_join,
                           spelling, toxicity, url_filter, whitening)
 from feedmart.llm.common import table
 
@@ -79,3 +79,8 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding along the four directions in which all of them vary most."""
     return whitening.whitening_report(table(spark, folder, "embeddings"), most=4)
+
+
+def archive_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """Records on which the two stored replicas of the web archive differ, and which copy is intact."""
+    return fixity.differing_captures(table(spark, folder, "archive_a"), table(spark, folder, "archive_b"))
