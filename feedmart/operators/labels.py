@@ -82,14 +82,33 @@ def category_variants(categories: DataFrame, news: DataFrame) -> DataFrame:
                     F.coalesce("articles", F.lit(0)).cast("long").alias("articles")))
 
 
+def normalized_url(url):
+    """A feed URL in lower case without its trailing slashes."""
+    return F.rtrim(F.lower(url), F.lit("/"))
+
+
+def retired_sources(sources: DataFrame) -> DataFrame:
+    """(source_id, kept_id): every source registered again under another spelling of its URL, and the
+    source with the lowest id that stays in its place."""
+    from pyspark.sql import Window
+    same = Window.partitionBy(normalized_url(F.col("source_url")))
+    return (sources.where(F.col("source_url").isNotNull())
+            .select("source_id", F.min("source_id").over(same).alias("kept_id")).where(F.col("source_id") > F.col("kept_id")))
+
+
+def moved_to_kept(rows: DataFrame, retired: DataFrame) -> DataFrame:
+    """``rows`` with the source that stays in place of each retired one."""
+    return (rows.join(retired, "source_id", "left").withColumn("source_id", F.coalesce("kept_id", "source_id"))
+            .select(*rows.columns))
+
+
 def duplicate_sources(sources: DataFrame, news: DataFrame) -> DataFrame:
     """Registered sources whose URL equals another source's but for case and
     trailing slashes, with their article counts, so that one of them can be
     retired.  The window runs over the sources dimension."""
     from pyspark.sql import Window
-    normalized = F.regexp_replace(F.lower(F.col("source_url")), r"/+$", "")
     keyed = (sources.where(F.col("source_url").isNotNull())
-             .select("source_id", "source_url", normalized.alias("normalized_url")))
+             .select("source_id", "source_url", normalized_url(F.col("source_url")).alias("normalized_url")))
     shared = keyed.withColumn("_n", F.count("*").over(Window.partitionBy("normalized_url"))).where("_n > 1")
     articles = news.groupBy("source_id").agg(F.count("*").alias("articles"))
     return (shared.join(articles, "source_id", "left")
