@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Largest row count a side may have to be broadcast by an explicit hint.
-BROADCAST_ROWS = 2_000_000
+#: Largest size, in bytes of its values, that a side may have to be broadcast by an explicit hint.
+BROADCAST_BYTES = 64 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -16,17 +17,29 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def value_bytes(df: DataFrame) -> Column:
+    """The size of a row's values: texts by their length, nested values by their printed form."""
+    def size(field) -> Column:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.octet_length(df[field.name])
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.octet_length(df[field.name].cast("string"))
+        return F.lit(8)
+    return sum((F.coalesce(size(f), F.lit(0)) for f in df.schema.fields), F.lit(8).cast("long"))
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Materialise a derived join side (an aggregate such as per-source marks or
-    the ids of removed copies), count it, and hint a broadcast only when it is
-    within ``max_rows``; a bigger side is left to a shuffle join.
+    the ids of removed copies), measure it, and hint a broadcast only when its values
+    fit in ``max_bytes``; a bigger side is left to a shuffle join.
 
-    The side is checkpointed first, so it is computed once and the count costs
-    nothing extra.  Stored dimension tables need no such step: the planner
+    The side is checkpointed first, so it is computed once and measuring it costs
+    one pass over its stored rows.  Stored dimension tables need no such step: the planner
     broadcasts them by their file-size statistics and shuffles beyond its
     threshold."""
     materialised = stored(df)
-    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
+    size = materialised.agg(F.sum(value_bytes(materialised))).first()[0] or 0
+    return F.broadcast(materialised) if size <= max_bytes else materialised
 
 
 def running_offsets(df: DataFrame, order: list[str], weight: str | Column | None = None,
