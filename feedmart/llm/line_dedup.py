@@ -8,15 +8,19 @@ an exact distinct count before any decision.  Everything is a DataFrame expressi
 Short lines recur by chance, long ones do not: a line needs fewer sites the longer it
 is, and never more than half of all sites (see :func:`sites_needed`).
 
-The lines of a text that was copied whole stand on many sites too.  They are told from
-boilerplate by what stands around them: pages with the same text besides their shared
-lines count as one page on one site, and more than half of the pages with a line must differ.
+The lines of a copied text stand on many sites too.  They are told from boilerplate by all
+that stands around them on their pages: pages with exactly the same other lines count as one
+page on one site, and most of the pages left must differ in the longest of their other lines,
+compared by the smallest hash of its word triples, which edited copies mostly have in common.
 A boilerplate line is cut from every page, even if nothing else is left of it; copied
 texts are left for near-duplicate removal to judge.
 
+In a table of fewer than LEAST_SITES sites, every page counts as a site of its own.
+
 Defined results for odd input: a null text stays null; a null site counts as one site;
 blank lines are never removed; lines are compared without the white space around them;
-repeated rows are treated alike; other columns are carried along and never read.
+repeated rows are treated alike; other columns are carried along and never read; texts of any
+length are read whole; nothing depends on the order of rows, so ties need no rule.
 """
 
 from __future__ import annotations
@@ -34,11 +38,9 @@ LOG_K = 8
 CHARS_PER_SITE = 20
 #: No line is boilerplate on fewer sites than this.
 LEAST_SITES = 3
-#: Characters by which the lines around a shared line are compared, so that most edits
-#: of a copied text leave it the same.
-START = 60
-START_BITS = (1 << 40) - 1
-
+#: Lines of fewer words are similar only if they are equal: one word is much of what they say.
+LEAST_WORDS = 12
+KIN_BITS = (1 << 40) - 1
 
 def _line_hash(line: Column) -> Column:
     """Hash of a line without outer white space; null for a blank line."""
@@ -61,12 +63,25 @@ def sites_needed(size: Column, n_sites: int, min_sites: int) -> Column:
     return F.greatest(F.lit(min(LEAST_SITES, min_sites)), F.least(by_size, F.lit((n_sites + 1) // 2)))
 
 
-def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per line that is not blank: page, site, hash, size and hash of its start."""
-    bare = docs.select(_page().alias("page"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+def _kin(line: Column) -> Column:
+    """Smallest hash of the word triples of a line, equal for most pairs of similar lines; the
+    hash of a short line."""
+    def smallest(words: Column) -> Column:
+        triples = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1))),
+                              lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+        return F.when(F.size(words) >= LEAST_WORDS, F.array_min(triples))
+
+    # The outer transform binds the words, which would be split again for every triple otherwise.
+    bound = F.transform(F.array(F.split(line, f"[{BLANKS}]+")), smallest)
+    return F.coalesce(F.get(bound, F.lit(0)), F.xxhash64(line))
+
+
+def _lines(docs: DataFrame, site: Column) -> DataFrame:
+    """One row per line that is not blank: page, site, hash, size and hash of the similar lines."""
+    bare = docs.select(_page().alias("page"), site.alias("site"),
                        F.explode(F.split("text", "\n", -1)).alias("bare")).withColumn("bare", F.btrim("bare", F.lit(BLANKS)))
     return bare.filter("bare != ''").select("page", "site", F.xxhash64("bare").alias("line"), F.length("bare").alias("size"),
-                                            F.xxhash64(F.left("bare", F.lit(START))).alias("start"))
+                                            _kin(F.col("bare")).alias("kin"))
 
 
 def shared_lines(lines: DataFrame, n_sites: int, min_sites: int) -> DataFrame:
@@ -85,21 +100,27 @@ def shared_lines(lines: DataFrame, n_sites: int, min_sites: int) -> DataFrame:
 
 def widespread_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     """Hashes of the boilerplate lines: shared by enough sites whose pages differ otherwise."""
-    lines = _lines(docs, site)
-    n_sites = docs.select(F.coalesce(F.col(site).cast("string"), F.lit(""))).distinct().count()
+    where = F.coalesce(F.col(site).cast("string"), F.lit(""))
+    n_sites = docs.select(where).distinct().count()
+    if n_sites < LEAST_SITES:
+        where = _page().cast("string")
+        n_sites = docs.select(where).distinct().count()
+    lines = materialised(_lines(docs, where))
     shared = broadcast_if_small(shared_lines(lines, n_sites, min_sites), 24)
-    # The longest line that is not shared stands for the page's text: size and hash in one number.
-    ranked = F.shiftleft(F.least("size", F.lit(1 << 22)).cast("long"), 40).bitwiseOR(F.col("start").bitwiseAND(F.lit(START_BITS)))
-    around = (lines.join(shared, "line", "left_anti").groupBy("page").agg(F.max(ranked).alias("longest"))
-              .select("page", F.col("longest").bitwiseAND(F.lit(START_BITS)).alias("around")))
+    # The longest other line says most about a page: its size and kin in one number.  An edited
+    # form of a shared line marks an edited copy, and all of these count as one text, kin 0.
+    kin = F.when(F.col("form"), 0).otherwise(F.col("kin").bitwiseAND(F.lit(KIN_BITS)))
+    ranked = F.shiftleft(F.least("size", F.lit(1 << 22)).cast("long"), 40).bitwiseOR(kin)
+    forms = lines.join(shared, "line").select("kin").distinct().withColumn("form", F.lit(True))
+    around = (lines.join(shared, "line", "left_anti").join(broadcast_if_small(materialised(forms), 17), "kin", "left")
+              .groupBy("page").agg(F.max(ranked).bitwiseAND(F.lit(KIN_BITS)).alias("kin"), F.bit_xor("line").alias("others")))
     # One site stands for each surrounding text, chosen by hash so that the choices spread.
     texts = (lines.join(shared, "line").select("page", "site", "line", "needed").distinct()
-             .join(around, "page", "left").groupBy("line", "needed", "around")
-             .agg(F.count("*").alias("pages"), F.min(F.struct(F.xxhash64("site", "around"), "site"))["site"].alias("site")))
-    by_site = texts.groupBy("line", "needed", "site").agg(F.count("*").alias("texts"), F.sum("pages").alias("pages"))
-    return materialised(by_site.groupBy("line", "needed")
-                        .agg(F.count("*").alias("sites"), F.sum("texts").alias("texts"), F.sum("pages").alias("pages"))
-                        .filter("sites >= needed and 2 * texts > pages").select("line"))
+             .join(around, "page", "left").groupBy("line", "needed", "kin", "others")
+             .agg(F.min(F.struct(F.xxhash64("site", "others"), "site"))["site"].alias("site")))
+    differing = texts.groupBy("line", "needed").agg(
+        F.count("*").alias("texts"), F.count_distinct("site").alias("sites"), F.count_distinct(F.coalesce("kin", F.lit(0))).alias("kins"))
+    return materialised(differing.filter("sites >= needed and 2 * kins > texts + 1").select("line"))
 
 
 def _margin() -> float:
