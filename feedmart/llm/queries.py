@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedmart.llm import (decontamination, fixity, line_dedup, main_text, mixing, quality_rules, repeat_index, secrets, shingle_join,
                           spelling, toxicity, url_filter, whitening)
 from feedmart.llm.common import table
+from feedmart.session import store_root
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
@@ -35,8 +36,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in every document, each distinct text scanned once."""
-    return secrets.secret_report(table(spark, folder, "documents"))
+    """Credentials in every document.  The ledger in the store folder remembers every text that
+    was ever scanned, so a run scans only texts that no run has seen."""
+    docs = table(spark, folder, "documents")
+    return secrets.secret_report(docs, secrets.update_ledger(docs, f"{store_root(spark)}/secret-ledger"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ that the ledger lacks, however many paths share a blob, and joins the findings b
 all paths.  Everything is a DataFrame expression.
 
 Defined results for odd input: a null text is the empty text; a null path is a path
-like any other; repeated rows are repeated in the result; extra columns are ignored.
+like any other; repeated rows are repeated in the result; extra columns are ignored; spans
+that start together are listed in the order of their rules; texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.common import BROADCAST_BYTES, materialised
+
 
 class Rule(NamedTuple):
     """Leftmost, non-overlapping matches of ``pattern`` whose ``group`` has at least
@@ -41,6 +44,9 @@ RULES = [
 BASE_KINDS = ["assign", "access", "hex"]
 
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+LEDGER = f"blob string, rule_version string, spans {SPANS}"
+#: Bytes of a blob's name and of one span in memory, on the safe side.
+BLOB_BYTES, SPAN_BYTES = 128, 64
 
 
 def rule_version(rules: list[Rule]) -> str:
@@ -87,13 +93,28 @@ def scan_unseen(versions: DataFrame, rules: list[Rule] = RULES, ledger: DataFram
     return scan_text(blobs.dropDuplicates(["blob"]), rules).select("blob", F.lit(version).alias("rule_version"), "spans")
 
 
+def update_ledger(versions: DataFrame, folder: str, rules: list[Rule] = RULES) -> DataFrame:
+    """The ledger kept in ``folder`` after the blobs of ``versions`` that it lacked were scanned.
+
+    The rows of a run appear together when its write is committed.  Runs at the same time may
+    both add a blob; such rows are equal, and :func:`find_secrets` reads one of them."""
+    spark = versions.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(folder)
+    known = spark.read.schema(LEDGER).parquet(folder)
+    scan_unseen(versions, rules, known).write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER).parquet(folder)
+
+
 def find_secrets(versions: DataFrame, path: str, ledger: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
-    """The findings of every path: (path column, spans), one row per version.  Only
-    blobs with findings are joined; all others have no spans."""
-    hits = (ledger.filter((F.col("rule_version") == rule_version(rules)) & (F.size("spans") > 0))
-            .select("blob", "spans"))
-    return (versions.select(path, F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
-            .join(hits, "blob", "left")
+    """The findings of every path: (path column, spans), one row per version.
+
+    Only findings in ``versions`` are joined.  They are broadcast if they are few, so that the
+    paths of a much repeated text stay where they are; Spark splits such a text's paths otherwise."""
+    paths = versions.select(path, F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
+    hits = materialised(ledger.filter((F.col("rule_version") == rule_version(rules)) & (F.size("spans") > 0))
+                        .select("blob", "spans").join(paths.select("blob").distinct(), "blob", "left_semi").dropDuplicates(["blob"]))
+    size = hits.agg(F.sum(F.size("spans") * SPAN_BYTES + BLOB_BYTES)).first()[0] or 0
+    return (paths.join(F.broadcast(hits) if size <= BROADCAST_BYTES else hits, "blob", "left")
             .select(path, F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
 
 
@@ -101,11 +122,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def secret_report(docs: DataFrame, rules: list[Rule] = RULES, ledger: DataFrame | None = None) -> DataFrame:
+def secret_report(docs: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """One row per document: doc_id, matches per base kind, a digest of the base spans
-    and all spans as text (``kind:start:end``, end exclusive)."""
-    scanned = scan_unseen(docs, rules, ledger)
-    spans = find_secrets(docs, "doc_id", scanned if ledger is None else ledger.unionByName(scanned), rules)
+    and all spans as text (``kind:start:end``, end exclusive).  ``ledger`` covers all texts."""
+    spans = find_secrets(docs, "doc_id", ledger, rules)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))
     return spans.select("doc_id", *[count(k) for k in BASE_KINDS], F.sha2(_listed(base), 256).alias("base_sha256"),
