@@ -87,10 +87,11 @@ def scan_unseen(versions: DataFrame, rules: list[Rule] = RULES, ledger: DataFram
     distinct text whose blob was not yet scanned with these rules."""
     version = rule_version(rules)
     text = F.coalesce("text", F.lit(""))
-    blobs = versions.select(F.sha2(text, 256).alias("blob"), text.alias("text"))
+    # Copies go before the join: each task then sends a repeated text once.
+    blobs = versions.select(F.sha2(text, 256).alias("blob"), text.alias("text")).dropDuplicates(["blob"])
     if ledger is not None:
         blobs = blobs.join(ledger.filter(F.col("rule_version") == version).select("blob"), "blob", "left_anti")
-    return scan_text(blobs.dropDuplicates(["blob"]), rules).select("blob", F.lit(version).alias("rule_version"), "spans")
+    return scan_text(blobs, rules).select("blob", F.lit(version).alias("rule_version"), "spans")
 
 
 def update_ledger(versions: DataFrame, folder: str, rules: list[Rule] = RULES) -> DataFrame:
