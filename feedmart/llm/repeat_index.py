@@ -11,10 +11,14 @@ smallest hash travel as one snippet.  A bucket indexes its distinct snippets wit
 run-length compressed Burrows-Wheeler transform.  Walking it backwards from the ends of
 all snippets at once gives, for every position, the rows that match for 50 bytes or more;
 samples where these row runs begin tell the earliest document among them.  A snippet that is
-the only one under its hash can only equal itself, so it needs no place in the index.
+the only one under its hash can only equal itself, so it needs no place in the index, and
+neither does one whose 50-byte strings no other snippet has.
 
 Texts move in packs of bounded size, and the number of buckets grows with the corpus, so
-that a task's memory stays the same.  A snippet shared by many documents is indexed once.
+that a task's memory stays the same.  A pack sends one row to each bucket; the rows grow
+with the square of the corpus, so packs and buckets are as large as memory allows, and the
+snippets of a bucket are indexed in several parts.  A snippet shared by many documents is
+indexed once.
 
 Defined results for odd input: a null text is empty; a null doc_id comes after all others;
 rows that repeat an id do not remove text from each other; other columns are ignored.
@@ -36,26 +40,36 @@ from feedmart.llm.common import materialised
 LENGTH, SEED = 50, 20
 #: Strings per snippet at most; a snippet is then no longer than ``MOST`` + ``LENGTH`` - 1.
 MOST = 63
-PACK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
+PACK_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
+#: Bytes of snippets in one index, if they do not all share one hash.
+INDEX_BYTES = 1 << 20
 #: Strings hashed at a time, few enough for the processor's cache.
 HASHED = 1 << 14
 LAST = np.iinfo(np.int64).max
 _P = np.uint64(0x9E3779B97F4A7C15)
 
 
-def smallest_hashes(data: np.ndarray) -> np.ndarray:
-    """For each 50-byte string, the smallest hash of a 20-byte string within it."""
-    if len(data) < LENGTH:
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each string of ``length`` bytes."""
+    if len(data) < length:
         return np.zeros(0, np.uint64)
-    h, size, parts = data.astype(np.uint64) + np.uint64(1), 1, {}
-    while size < SEED:
+    h, size = data.astype(np.uint64) + np.uint64(1), 1
+    parts = {}
+    while size < length:
         parts[size] = h
-        step = size if 2 * size <= SEED else SEED - size
+        step = max(k for k in parts if k <= length - size)
         tail = parts[step]
         h = (h[:len(data) - size - step + 1] * _P) ^ tail[size:size + len(data) - size - step + 1]
         h ^= h >> np.uint64(32)
         size += step
-    h = h * _P
+    return h * _P
+
+
+def smallest_hashes(data: np.ndarray) -> np.ndarray:
+    """For each 50-byte string, the smallest hash of a 20-byte string within it."""
+    if len(data) < LENGTH:
+        return np.zeros(0, np.uint64)
+    h = string_hashes(data, SEED)
     span, width = LENGTH - SEED + 1, 1
     while width < span:
         step = min(width, span - width)
@@ -93,17 +107,15 @@ class Pack:
         last = np.r_[first[1:], len(code)][:len(first)] - 1
         return code[first], doc[first] != doc[last]
 
-    def snippets(self, shared: np.ndarray) -> dict[int, tuple[dict[bytes, int], np.ndarray, np.ndarray]]:
-        """By bucket: distinct snippets with a shared hash, numbered, then the number of
-        each occurrence and its place among ``start``."""
-        out: dict = {}
-        chosen = np.flatnonzero(np.isin(self.code, shared))
-        for k, b, s, n in zip(chosen.tolist(), (self.code[chosen] >> np.uint64(32)).tolist(),
-                              self.start[chosen].tolist(), self.count[chosen].tolist()):
-            known, number, place = out.setdefault(b, ({}, [], []))
-            number.append(known.setdefault(self.data[s:s + n + LENGTH - 1], len(known)))
-            place.append(k)
-        return {b: (known, np.array(number), np.array(place)) for b, (known, number, place) in out.items()}
+    def snippets(self, shared: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Distinct snippets with a shared hash, ordered by bucket, then the number of each
+        occurrence among them and its place among ``start``."""
+        place = np.flatnonzero(np.isin(self.code, shared))
+        place = place[np.argsort(self.code[place] >> np.uint64(32), kind="stable")]
+        start, known, data = self.start[place], {}, self.data
+        number = [known.setdefault(data[a:b], len(known))
+                  for a, b in zip(start.tolist(), (start + self.count[place] + LENGTH - 1).tolist())]
+        return list(known), np.array(number, np.int64), place
 
 
 class RunIndex:
@@ -155,6 +167,42 @@ class RunIndex:
         return out
 
 
+def with_company(snippets: list[bytes]) -> np.ndarray:
+    """Whether a snippet has a 50-byte string that occurs once more among ``snippets``."""
+    count = np.fromiter(map(len, snippets), np.int64, len(snippets)) - LENGTH + 1
+    first = np.cumsum(count) - count
+    inside = np.arange(count.sum()) + np.repeat(np.arange(len(count)) * (LENGTH - 1), count)
+    found = string_hashes(np.frombuffer(b"".join(snippets), np.uint8), LENGTH)[inside]
+    order = np.argsort(found)
+    same = np.diff(found[order]) == 0
+    again = np.zeros(len(found), bool)
+    again[order] = np.r_[False, same] | np.r_[same, False]
+    return np.logical_or.reduceat(again, first)
+
+
+def earlier_strings(snippets: list[bytes], docs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``RunIndex.earlier`` for snippets of which only those with equal hashes can share strings."""
+    out = np.zeros(len(snippets), np.int64)
+    order = np.argsort(hashes, kind="stable")
+    group = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0][:len(order)])
+    size = np.diff(np.r_[group, len(order)])
+    order = order[np.repeat(size > 1, size)]
+    for part in _parts(order, hashes, snippets):
+        part = part[with_company([snippets[i] for i in part])]
+        if len(part):
+            out[part] = RunIndex([snippets[i] for i in part], docs[part]).earlier()
+    return out
+
+
+def _parts(order: np.ndarray, hashes: np.ndarray, snippets: list[bytes]) -> Iterator[np.ndarray]:
+    """``order`` cut between different hashes after every ``INDEX_BYTES`` of snippets."""
+    if len(order):
+        ends = np.cumsum([len(snippets[i]) for i in order])
+        group = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
+        lot = np.r_[0, ends][group] // INDEX_BYTES
+        yield from np.split(order, group[1:][np.diff(lot) != 0])
+
+
 def _packs(docs: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, texts, size, squeeze = [], [], 0, zstandard.ZstdCompressor(3)
@@ -197,20 +245,20 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 bucket = (code >> np.uint64(32)).astype(np.int64)
                 cuts = np.flatnonzero(np.r_[True, np.diff(bucket) != 0][:len(bucket)])
                 low = code.astype(np.uint32)
-                yield pd.DataFrame([(row.copy, int(bucket[a]), low[a:b].tobytes(), np.packbits(several[a:b]).tobytes())
+                yield pd.DataFrame([(row.copy, int(bucket[a]), low[a:b].tobytes(), several[a:b].tobytes())
                                     for a, b in zip(cuts, np.r_[cuts[1:], len(code)])], columns=["copy", "bucket", "hashes", "several"])
 
     def find_shared(group: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.frombuffer(h, np.uint32) for h in group["hashes"]]
-        several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(h)) for h, s in zip(hashes, group["several"])]
-        every, several = np.concatenate(hashes), np.concatenate(several)
+        every = np.frombuffer(b"".join(group["hashes"]), np.uint32)
+        several = np.frombuffer(b"".join(group["several"]), bool)
         order = np.argsort(every)
         first = np.r_[True, np.diff(every[order]) != 0]
         kind = np.cumsum(first) - 1
         often = (np.bincount(kind) > 1) | (np.bincount(kind, several[order]) > 0)
         shared = np.empty(len(every), bool)
         shared[order] = often[kind]
-        found = [h[s].tobytes() for h, s in zip(hashes, np.split(shared, np.cumsum([len(h) for h in hashes])[:-1]))]
+        ends = np.cumsum(group["several"].map(len)).tolist()
+        found = [every[a:b][shared[a:b]].tobytes() for a, b in zip([0, *ends], ends)]
         return pd.DataFrame({"copy": group["copy"], "bucket": group["bucket"], "hashes": found})[[len(f) > 0 for f in found]]
 
     shared = materialised(
@@ -226,32 +274,29 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     def send_snippets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                pack, ids, out = load(row), np.asarray(row.ids), []
-                for bucket, (known, number, place) in pack.snippets(codes(row.shared)).items():
-                    first = np.full(len(known), LAST)
-                    np.minimum.at(first, number, ids[pack.doc[place]])
-                    hashes = np.zeros(len(known), np.uint32)
-                    hashes[number] = pack.code[place].astype(np.uint32)
-                    out.append((row.copy, bucket, b"".join(known), np.fromiter(map(len, known), np.uint8, len(known)).tobytes(),
-                                first.tobytes(), hashes.tobytes()))
-                yield pd.DataFrame(out, columns=["copy", "bucket", "text", "sizes", "first", "hashes"])
+                pack, ids = load(row), np.asarray(row.ids)
+                known, number, place = pack.snippets(codes(row.shared))
+                first, code = np.full(len(known), LAST), np.zeros(len(known), np.uint64)
+                np.minimum.at(first, number, ids[pack.doc[place]])
+                code[number] = pack.code[place]
+                bucket, hashes, sizes = (code >> np.uint64(32)).astype(np.int64), code.astype(np.uint32), np.fromiter(map(len, known), np.uint8, len(known))
+                cuts = np.flatnonzero(np.r_[True, np.diff(bucket) != 0][:len(bucket)]).tolist()
+                yield pd.DataFrame([(row.copy, int(bucket[a]), b"".join(known[a:b]), sizes[a:b].tobytes(), first[a:b].tobytes(), hashes[a:b].tobytes())
+                                    for a, b in zip(cuts, [*cuts[1:], len(known)])], columns=["copy", "bucket", "text", "sizes", "first", "hashes"])
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
         known: dict[bytes, int] = {}
-        numbers, firsts = [], [np.frombuffer(f, np.int64) for f in group["first"]]
+        numbers = []
         for text, sizes in zip(group["text"], group["sizes"]):
             ends = np.cumsum(np.frombuffer(sizes, np.uint8).astype(np.int64)).tolist()
-            numbers.append(np.array([known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends], ends)]))
-        docs = np.full(len(known), LAST)
-        np.minimum.at(docs, np.concatenate(numbers), np.concatenate(firsts))
-        hashes = np.zeros(len(known), np.uint32)
-        hashes[np.concatenate(numbers)] = np.concatenate([np.frombuffer(h, np.uint32) for h in group["hashes"]])
-        _, kind, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        varied, earlier, snippets = np.flatnonzero(count[kind] > 1), np.zeros(len(known), np.int64), list(known)
-        if len(varied):
-            earlier[varied] = RunIndex([snippets[i] for i in varied], docs[varied]).earlier()
-        return pd.DataFrame({"copy": group["copy"], "bucket": group["bucket"], "first": [docs[n].tobytes() for n in numbers],
-                             "earlier": [earlier[n].tobytes() for n in numbers]})
+            numbers += [known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends], ends)]
+        number, docs, hashes = np.array(numbers), np.full(len(known), LAST), np.zeros(len(known), np.uint32)
+        np.minimum.at(docs, number, np.frombuffer(b"".join(group["first"]), np.int64))
+        hashes[number] = np.frombuffer(b"".join(group["hashes"]), np.uint32)
+        first, earlier = docs[number], earlier_strings(list(known), docs, hashes)[number]
+        ends = np.cumsum(group["sizes"].map(len)).tolist()
+        return pd.DataFrame({"copy": group["copy"], "bucket": group["bucket"], "first": [first[a:b].tobytes() for a, b in zip([0, *ends], ends)],
+                             "earlier": [earlier[a:b].tobytes() for a, b in zip([0, *ends], ends)]})
 
     answers = (asked.filter("shared is not null").mapInPandas(send_snippets, "copy long, bucket long, text binary, sizes binary, first binary, hashes binary")
                .groupBy("bucket").applyInPandas(index, "copy long, bucket long, first binary, earlier binary")
@@ -262,11 +307,11 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             for row in batch.itertuples():
                 pack, ids = load(row), np.asarray(row.ids)
                 change = np.zeros(len(pack.data) + 1, np.int32)
-                answers = {a["bucket"]: a for a in (row.answers if row.answers is not None else [])}
+                answers = sorted(row.answers if row.answers is not None else [], key=lambda a: a["bucket"])
                 first, bits = np.full(len(pack.start), LAST), np.zeros(len(pack.start), np.int64)
-                for bucket, (_, number, place) in pack.snippets(codes(row.shared)).items():
-                    first[place] = np.frombuffer(answers[bucket]["first"], np.int64)[number]
-                    bits[place] = np.frombuffer(answers[bucket]["earlier"], np.int64)[number]
+                _, number, place = pack.snippets(codes(row.shared))
+                first[place] = np.frombuffer(b"".join(a["first"] for a in answers), np.int64)[number]
+                bits[place] = np.frombuffer(b"".join(a["earlier"] for a in answers), np.int64)[number]
                 whole = ids[pack.doc] > first
                 change[pack.start[whole]] += 1
                 change[(pack.start + pack.count)[whole] + LENGTH - 1] -= 1
