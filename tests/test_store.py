@@ -53,6 +53,30 @@ def test_commits_change_all_tables_at_once_and_merge_keeps_every_article(spark,
     assert counted(Store(spark, str(tmp_path), store.out)) == everything | {999}
 
 
+def test_the_log_of_many_small_commits_stays_small(spark, tmp_path):
+    """400 batches: the log, and what a writer remembers of it, grows far slower than their square."""
+    store = Store(spark, str(tmp_path), str(tmp_path / "store"))
+    rows = news_rows(spark, [(i, f"2024-01-{i % 28 + 1:02} 10:00:00", "a", 1, 1) for i in range(400)])
+    for i, batch in enumerate(store.write_batches(rows.withColumn("lot", F.col("item_id")), "lot")):
+        store.commit({}, f"step {i}", written=batch)
+    log = sorted((tmp_path / "store" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    assert len(log) == 400 and sum(f.stat().st_size for f in log) < 2_000_000
+    assert len(store._seen) <= 3
+    for number in (1, 57, 399, 400):
+        state = Store(spark, str(tmp_path), store.out).state(number)
+        assert len(state["tables"]["news"]) == number and state["steps"] == [f"step {i}" for i in range(number)]
+    assert counted(store) == set(range(400))
+    store.merge()
+    assert counted(store) == set(range(400)) and len(store.parts("news")) == 28 and not store.merge()
+    # One more batch that lies as it came: read with the others, and taken in by the next merge.
+    late = news_rows(spark, [(500, "2024-01-03 09:00:00", "b", 1, 1), (501, "2024-02-03 09:00:00", "b", 1, 1)])
+    store.commit({}, written=store.write_batches(late.withColumn("lot", F.lit(1)), "lot")[0])
+    assert {r.item_id for r in store.appended_news([dt.date(2024, 2, 3)]).collect()} == {500, 501}
+    assert {r.item_id for r in store.appended_news().collect()} == {*range(400), 500, 501}
+    store.merge()
+    assert counted(store) == {*range(400), 500, 501} and len(store.parts("news")) == 29
+
+
 def test_two_writers_cannot_commit_the_same_number(spark, tmp_path):
     store = Store(spark, str(tmp_path), str(tmp_path / "store"))
     store._commit(store.state(), 0)
