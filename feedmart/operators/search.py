@@ -13,6 +13,8 @@ from feedmart.operators.history import WORD
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: Decimal places that count when scores are compared; further ones hold rounding errors.
 PLACES = 9
+#: Words of articles per part of the index; a task sorts one part.
+PART_WORDS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -33,9 +35,20 @@ def article_words(news: DataFrame) -> DataFrame:
 
 
 def postings(texts: DataFrame) -> DataFrame:
-    """One row per word and article: word, item_id, ``count`` there and the article's ``length`` in words."""
-    return (texts.select("item_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-            .groupBy("word", "item_id", "length").agg(F.count("*").alias("count")))
+    """One row per word and article: word, item_id, ``count`` there and the article's ``length`` in words.
+
+    Words are counted within their row, where equal ones stand together once sorted, so that no task
+    holds the words of many articles at once.  Rows that repeat an id and length count as one."""
+    sized, key = texts.select("item_id", F.size("words").alias("length"), "words"), ["item_id", "length"]
+    repeated = small_side(sized.groupBy(*key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1).select(*key))
+    together = sized.join(repeated, key, "left_semi").groupBy(*key).agg(F.flatten(F.collect_list("words")).alias("words"))
+    ordered = (sized.join(repeated, key, "left_anti").unionByName(together).where(F.size("words") > 0)
+               .select(*key, F.array_sort("words").alias("words")))
+    new = lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))
+    starts = ordered.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("words") - 1), new))
+    counted = F.transform("starts", lambda start, k: F.struct(
+        F.get("words", start).alias("word"), (F.coalesce(F.get("starts", k + 1), F.size("words")) - start).cast("long").alias("count")))
+    return starts.select(*key, F.inline(counted)).select("word", *key, "count")
 
 
 def search(queries: DataFrame, index: DataFrame, frequencies: DataFrame, articles: int, mean_length: float, top: int) -> DataFrame:

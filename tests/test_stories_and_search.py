@@ -145,3 +145,12 @@ def test_gaps_pass_over_failed_and_empty_fetches(spark):
     rows = [(poll, url, dt.datetime(2024, 1, 1), body, None) for poll, body in polls.items() for url in "xy"]
     got = tuples(fd.feed_gaps(spark.createDataFrame(rows, FEED_BODIES)))
     assert got == Counter({("x", 3, 5, 2): 1, ("y", 3, 5, 2): 1})
+
+
+def test_postings_count_words_without_gathering_articles_by_word(spark):
+    """Made-up texts, one of them twice; no shuffle is keyed by word."""
+    texts = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, ["é"]), (4, ["a", "a"]), (4, ["a", "a"])], "item_id long, words array<string>")
+    found = search.postings(texts)
+    assert {tuple(r) for r in found.select("word", "item_id", "length", "count").collect()} == {
+        ("a", 1, 3, 1), ("b", 1, 3, 2), ("é", 3, 1, 1), ("a", 4, 2, 4)}
+    assert "hashpartitioning(word" not in found._jdf.queryExecution().executedPlan().toString()
