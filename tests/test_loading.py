@@ -203,3 +203,15 @@ def test_numbering_is_dense_when_written(spark, tmp_path):
     low, high, distinct = spark.read.parquet(str(tmp_path / "numbered")).selectExpr(
         "min(number)", "max(number)", "count(distinct number)").first()
     assert (low, high, distinct) == (1, 1_000_000, 1_000_000)
+
+
+def test_repeats_of_stored_articles_are_dropped_without_sending_links_to_every_task(spark):
+    """Made-up entries: one stored already, one twice, two without a link."""
+    at = dt.datetime(2024, 1, 1)
+    entries = spark.createDataFrame([(1, "stored", at), (2, "new", at), (3, "new", at), (4, None, at), (5, None, at)],
+                                    "pos int, link string, item_date timestamp_ntz")
+    taken = spark.createDataFrame([("stored", at)], "link string, item_date timestamp_ntz")
+    from feedmart.operators.dedup import keep_first
+    kept = keep_first(entries, ["pos"], taken)
+    assert sorted(r.pos for r in kept.collect()) == [2, 4, 5]
+    assert "strategy=broadcast" not in kept._jdf.queryExecution().optimizedPlan().toString()

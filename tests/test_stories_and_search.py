@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from feedmart.operators import history, stories
+from feedmart.operators import history, search, stories
 from feedmart.plans import feeds, reports
 from feedmart.schemas import FEED_BODIES, NEWS
 from feedmart.sources import feeds as fd
