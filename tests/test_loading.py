@@ -144,6 +144,30 @@ def test_marks_that_settle_slowly_are_followed_to_the_end(spark):
     assert sorted((r.poll_id, r.pos) for r in kept) == [(k, pos) for k in range(1, 15, 2) for pos in (0, 1)]
 
 
+def test_a_chain_of_copies_across_sources_takes_no_more_rounds_when_longer(spark):
+    """Made-up feeds: each source repeats the story that the one before it added, so its mark stays
+    low enough to add the next, older story."""
+    from feedmart.operators.loading import cut_and_drop
+    stored = spark.createDataFrame([], "item_url string, item_date timestamp_ntz, source_id long")
+
+    def jobs_of(length: int) -> int:
+        rows = [(2 * i + later, f"s{i}", 0, i, dt.datetime(2024, 1, 30 - i - later), f"x{i + later}", None)
+                for i in range(length) for later in (0, 1) if i or later]
+        entries = spark.createDataFrame(rows, "poll_id long, source_url string, pos int, source_id long, "
+                                              "item_date timestamp_ntz, link string, mark timestamp_ntz").coalesce(1)
+        group = f"chain of {length}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            kept, appended = cut_and_drop(entries, stored)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert kept.count() == len(rows)
+        assert sorted(r.poll_id for r in appended.collect()) == [2 * i + 1 for i in range(length)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_of(9) < 1.5 * jobs_of(3)
+
+
 HOURS = [f"10 Jan 2024 {h:02d}:00 +0000" for h in range(0, 24, 3)] + ["junk", None]
 entry_strategy = st.tuples(st.sampled_from(["l1", "l2", "l3", "l4", None]), st.sampled_from(HOURS),
                            st.sampled_from(["A", "B", "", None]))
